@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremolo.session import ship_package
+
 #: Upper bound on parameter values collected for scoring.
 MAX_MODEL_VALUES = 5_000_000
 
@@ -184,6 +186,7 @@ SNN_SCHEMA = "last_step array<bigint>, last_value bigint, counts array<bigint>,
 
 def ann_score(examples: DataFrame, net: Network, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``score0, score1, prediction``; NULL features give NULLs."""
+    ship_package(examples.sparkSession)
     bc = examples.sparkSession.sparkContext.broadcast(net)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in examples.select(*keep).schema) + ", " + ANN_SCHEMA
 
@@ -205,6 +208,7 @@ def ann_score(examples: DataFrame, net: Network, keep: list[str]) -> DataFrame:
 
 def snn_score(examples: DataFrame, net: Network, keep: list[str], steps: int = 50) -> DataFrame:
     """``keep`` plus last-step spikes, its last value, total counts and the argmax class."""
+    ship_package(examples.sparkSession)
     bc = examples.sparkSession.sparkContext.broadcast(net)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in examples.select(*keep).schema) + ", " + SNN_SCHEMA
 
@@ -229,6 +233,7 @@ def snn_score(examples: DataFrame, net: Network, keep: list[str], steps: int = 5
 
 def snn_raster(examples: DataFrame, net: Network, keep: list[str], steps: int = 50) -> DataFrame:
     """One row per example, step (1..steps) and output neuron with its spike count."""
+    ship_package(examples.sparkSession)
     bc = examples.sparkSession.sparkContext.broadcast(net)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in examples.select(*keep).schema)
     schema += ", step int, neuron int, spikes bigint"
@@ -278,6 +283,7 @@ def prediction_tallies(
     where both predict. Counts are summed inside the task, so only one small row per
     task, group and network leaves it; sum them with a ``groupBy``.
     """
+    ship_package(examples.sparkSession)
     bc = examples.sparkSession.sparkContext.broadcast((nets, reference))
     group_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in examples.select(*group_cols).schema)
     schema = (group_schema + ", " if group_cols else "") + TALLY_SCHEMA
@@ -312,6 +318,7 @@ def layer_activity(examples: DataFrame, nets: dict[str, Network], steps: int = 5
 
     Each task emits one row per model and layer; summing them is a tiny aggregation.
     """
+    ship_package(examples.sparkSession)
     bc = examples.sparkSession.sparkContext.broadcast(nets)
     schema = "model_file string, layer int, n_examples bigint, total_spikes bigint"
 
@@ -347,6 +354,7 @@ def score_drawn(drawn: DataFrame, nets: dict[str, Network], steps: int = 50) ->
     is the argmax class for both. ``seconds`` is the network's elapsed scoring time for
     the batch that held the row (parameters are loaded before timing starts).
     """
+    ship_package(drawn.sparkSession)
     bc = drawn.sparkSession.sparkContext.broadcast(nets)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

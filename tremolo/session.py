@@ -70,3 +70,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def is_local_dir(path: str) -> bool:
     return os.path.isdir(local_path(path))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Operators that run Python on executors (``mapInPandas``, ``applyInPandasWithState``)
+    call this first. The package is zipped into the shared checkpoint folder and added
+    with ``addPyFile``, which distributes it to every executor, including ones that join
+    or restart later.
+    """
+    import zipfile
+
+    if getattr(spark.sparkContext, "_tremolo_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = local_path(scratch_path(spark, "pyfiles"))
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, "tremolo.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.sparkContext._tremolo_shipped = True
