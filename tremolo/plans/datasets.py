@@ -12,16 +12,26 @@ from tremolo.operators import datasets as ds
 from tremolo.operators import features as feat
 from tremolo.plans.features import gearbox_feature_table, raw_window_features
 from tremolo.schemas import FEATURE_COLS
-from tremolo.session import scratch_path
+from tremolo.plans.store import reuse_or_build, table_paths
 
 #: Dataset modes reported by ``split_sizes``.
 MODES = ("train", "val", "test", "all", "live")
 
 
-def example_splits(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Train, validation and test examples, each split written as its own folder, read back."""
-    path = path or scratch_path(spark, "example_splits")
+def _write_splits(spark: SparkSession, root: str, path: str) -> None:
     ds.example_splits(gearbox_feature_table(spark, root)).write.mode("overwrite").partitionBy("split").parquet(path)
+
+
+def example_splits(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Train, validation and test examples, each split written as its own folder, read back.
+
+    Without an explicit ``path`` the splits are stored once per version of the recordings.
+    """
+    if path is None:
+        path = reuse_or_build(spark, "example_splits", table_paths(root, "vibration_rows"),
+                              lambda p: _write_splits(spark, root, p))
+    else:
+        _write_splits(spark, root, path)
     return spark.read.parquet(path).select(*ds.KEY, "position", "split", "features", "target", "label")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tremolo.operators import features as feat
 from tremolo.schemas import FEATURE_COLS
-from tremolo.session import scratch_path
+from tremolo.plans.store import reuse_or_build, table_paths
 from tremolo.sources.features import write_features
 from tremolo.sources.tables import read_table
 
@@ -47,9 +47,16 @@ def gearbox_feature_table(spark: SparkSession, root: str, path: str | None = Non
     """Build the standardized feature table, store it (replacing any previous one) and read it back.
 
     Storing cuts the lineage: the dataset and scoring jobs start from the stored table.
+    Without an explicit ``path`` the table is stored once per version of the recordings
+    and reused by later jobs of the same application.
     """
-    path = path or scratch_path(spark, "gearbox_features")
-    write_features(standardized_features(spark, root), path)
+    if path is None:
+        path = reuse_or_build(
+            spark, "gearbox_features", table_paths(root, "vibration_rows"),
+            lambda p: write_features(standardized_features(spark, root), p),
+        )
+    else:
+        write_features(standardized_features(spark, root), path)
     return spark.read.parquet(path).select("state", "load", "window_id", *FEATURE_COLS, "label")
 
 

@@ -9,7 +9,7 @@ from tremolo.operators import datasets as ds
 from tremolo.operators import models as mdl
 from tremolo.operators import scoring as sc
 from tremolo.plans.datasets import example_splits, test_examples
-from tremolo.session import scratch_path
+from tremolo.plans.store import reuse_or_build, table_paths
 from tremolo.sources.tables import read_table
 
 SNN_STEPS = 50
@@ -27,11 +27,16 @@ def checkpoint_parameters(spark: SparkSession, root: str, path: str | None = Non
     Files that do not parse or whose shapes do not chain are written to a quarantine
     folder beside the table instead.
     """
-    path = path or scratch_path(spark, "model_params")
-    files = read_table(spark, root, "checkpoints")
-    bad = mdl.validate_checkpoints(files).where(~F.col("valid")).select("file_name")
-    files.join(bad, "file_name", "left_semi").write.mode("overwrite").parquet(f"{path}/quarantine")
-    mdl.checkpoint_parameters(files).write.mode("overwrite").parquet(f"{path}/params")
+    def build(target: str) -> None:
+        files = read_table(spark, root, "checkpoints")
+        bad = mdl.validate_checkpoints(files).where(~F.col("valid")).select("file_name")
+        files.join(bad, "file_name", "left_semi").write.mode("overwrite").parquet(f"{target}/quarantine")
+        mdl.checkpoint_parameters(files).write.mode("overwrite").parquet(f"{target}/params")
+
+    if path is None:
+        path = reuse_or_build(spark, "model_params", table_paths(root, "checkpoints"), build)
+    else:
+        build(path)
     return spark.read.parquet(f"{path}/params")
 
 
