@@ -1,6 +1,6 @@
 """As-of lookups and running maxima over time without one task per device.
 
-Both cut each device's timeline into blocks (days, or runs of sequence numbers). Within
+Both cut each device's timeline into blocks (hours, or runs of sequence numbers). Within
 a block a window function does the work; what happened in earlier blocks reaches it
 through a small per-block summary table. A busy device therefore spreads over as many
 tasks as it has blocks, and no window ever spans more than one block.
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tremolo.operators.joins import checked_broadcast
 
-#: Block length of the as-of lookup.
-ASOF_BLOCK = "day"
+#: Block length of the as-of lookup: a busy device spreads over its hours.
+ASOF_BLOCK = "hour"
 
 
 def asof_latest(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremolo.operators.joins import checked_broadcast
 from tremolo.schemas import FEATURE_COLS, FEATURE_CSV
 
 
@@ -25,37 +26,26 @@ def scan_features(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored feature CSV with its declared schema; ``row_no`` is the line position.
 
     ``enforceSchema=false`` makes the reader check each file's header against the
-    declared names ``0..15,label`` and reject any other header. Line order within a file
-    is recovered from the split offset and the scan's per-task row counter; the
-    ``row_no`` window then runs per file, bounded by one file's size.
+    declared names ``0..15,label`` and reject any other header. Line positions come from
+    per-split counts (see ``index_lines``), so no task holds a whole file; files follow
+    each other in name order, one row per file in the offset table.
     """
+    from tremolo.sources.recordings import index_lines
+
     raw = (
         spark.read.schema(FEATURE_CSV)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .csv(path)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_seen"),
-        )
-    )
-    in_file = Window.partitionBy("_file").orderBy("_block", "_seen")
-    files = raw.select("_file").distinct()
-    file_offset = files.select(
-        "_file", F.row_number().over(Window.orderBy("_file")).alias("_file_no")
-    )
-    numbered = raw.withColumn("_line", F.row_number().over(in_file) - 1)
-    counts = numbered.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    starts = counts.join(file_offset, "_file").select(
-        "_file",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_file_no").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_start"),
+        .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"))
     )
-    return numbered.join(F.broadcast(starts), "_file").select(
+    numbered = index_lines(raw, "_file", "_line")
+    # Files of one stored table are read in name order (part files keep the write order).
+    per_file = numbered.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(F.lit(1)).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_file.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    return numbered.join(checked_broadcast(starts), "_file").select(
         (F.col("_start") + F.col("_line")).cast("long").alias("row_no"),
         *[F.col(str(k)).alias(c) for k, c in enumerate(FEATURE_COLS)],
         "label",
