@@ -17,7 +17,9 @@ def materialize(df: DataFrame) -> DataFrame:
     from tremolo.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    stored = df.checkpoint(eager=True)
+    # Fresh column identities, so the table joins back to the plan it was derived from.
+    return stored.select(*[F.col(c).alias(c) for c in stored.columns])
 
 
 def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
