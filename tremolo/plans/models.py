@@ -220,3 +220,23 @@ def model_comparison_run(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+
+
+def checkpoint_layer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid checkpoint and Linear layer: weight count, mean, largest magnitude and share of
+    exact zeros, to compare directly trained and converted networks at a glance."""
+    weights = checkpoint_parameters(spark, root).where(
+        F.col("kind").contains("Linear") & (F.col("param") == "weight")
+    )
+    return weights.groupBy("model_id", "family", "layer").agg(
+        F.count(F.lit(1)).alias("n_weights"),
+        F.max("i").alias("_in"),
+        F.max("j").alias("_out"),
+        F.avg("value").alias("mean_weight"),
+        F.max(F.abs("value")).alias("max_abs_weight"),
+        (F.count(F.when(F.col("value") == 0, 1)) / F.count(F.lit(1))).alias("zero_share"),
+    ).select(
+        "model_id", "family", "layer",
+        (F.col("_in") + 1).cast("int").alias("n_in"), (F.col("_out") + 1).cast("int").alias("n_out"),
+        "n_weights", "mean_weight", "max_abs_weight", "zero_share",
+    )
