@@ -134,3 +134,25 @@ def test_quantiles_stay_within_the_rank_tolerance(spark, sf_small):
             target = max(1, -(-int(q * n * 1000) // 1000))
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_days_and_hours_are_utc_whatever_the_session_zone(spark):
+    from tremolo.plans.telemetry import tick_grid
+
+    rows = [(1, None, 10, dt.datetime(2026, 3, 1, 23, 50), "0", 0.1, "Error: x", 0.0),
+            (2, None, 10, dt.datetime(2026, 3, 2, 0, 10), "0", 0.1, "1", 0.2)]
+    runs = spark.createDataFrame(rows, "run_id long, request_id long, device_id long, ts timestamp, ann_output string, "
+                                       "ann_time double, snn_output string, snn_time double")
+    log = spark.createDataFrame([(1, 1, dt.datetime(2026, 3, 29, 0, 59, 58), "xylo", 1.0),
+                                 (1, 2, dt.datetime(2026, 3, 29, 1, 0, 1, 500000), "mac", 2.0)],
+                                "device_id long, seq long, ts timestamp, source string, value double")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            days = sorted((str(r.day), r.runs) for r in rn.failures_per_day(runs).collect())
+            assert days == [("2026-03-01", 1), ("2026-03-02", 1)], zone
+            ticks = [r.tick for r in tick_grid(log).orderBy("tick").collect()]
+            assert len(ticks) == 4 and len(set(ticks)) == 4, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

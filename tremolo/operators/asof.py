@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremolo.functions.time import utc_floor
 from tremolo.operators.joins import checked_broadcast
 
-#: Block length of the as-of lookup: a busy device spreads over its hours.
-ASOF_BLOCK = "hour"
+#: Block length of the as-of lookup in seconds: a busy device spreads over its hours.
+ASOF_BLOCK = 3600
 
 
 def asof_latest(
@@ -28,7 +29,7 @@ def asof_latest(
     right_order: Sequence[str],
     values: Sequence[str],
     inclusive: bool = True,
-    block: str = ASOF_BLOCK,
+    block: int = ASOF_BLOCK,
 ) -> DataFrame:
     """Left rows plus, for each column in ``values``, its latest non-NULL value among right rows
     of the same ``by`` keys at or before (``inclusive``) or strictly before ``left_ts``.
@@ -39,8 +40,8 @@ def asof_latest(
     by = list(by)
     values = list(values)
     left_cols = left.columns
-    l_block = F.date_trunc(block, F.col(left_ts))
-    r_block = F.date_trunc(block, F.col(right_ts))
+    l_block = utc_floor(left_ts, block)
+    r_block = utc_floor(right_ts, block)
     orders = [f"_o{i}" for i in range(len(right_order))]
     left_struct = F.struct(*[F.col(c) for c in left_cols])
 

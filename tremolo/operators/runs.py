@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremolo.functions.time import utc_day
+
 #: Prefix of an output that reports a failed model instead of a class.
 ERROR_PREFIX = "Error:"
 
@@ -32,7 +34,7 @@ def failures_per_day(runs: DataFrame) -> DataFrame:
     """Per device and UTC day: runs, ANN failures, SNN failures and clean runs."""
     ann_err = F.col("ann_output").startswith(ERROR_PREFIX)
     snn_err = F.col("snn_output").startswith(ERROR_PREFIX)
-    return distinct_runs(runs).groupBy("device_id", F.to_date("ts").alias("day")).agg(
+    return distinct_runs(runs).groupBy("device_id", utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("runs"),
         F.count(F.when(ann_err, 1)).alias("ann_errors"),
         F.count(F.when(snn_err, 1)).alias("snn_errors"),

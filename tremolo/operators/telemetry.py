@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremolo.functions.time import utc_day, utc_hour
+
 #: Board channels that count toward board power; other channels are ignored.
 CORE, IO = "core", "io"
 BOARD_SCALE = 100.0
@@ -101,7 +103,7 @@ def recent_points(df: DataFrame, by: Sequence[str], n: int = RECENT_POINTS, orde
 
 def hourly_power(per_second: DataFrame) -> DataFrame:
     """Per device and UTC hour: seconds, valued seconds, mean and max value."""
-    return per_second.groupBy("device_id", F.date_trunc("hour", "window_start").alias("hour_start")).agg(
+    return per_second.groupBy("device_id", utc_hour("window_start").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_seconds"),
         F.count("value").alias("n_valued"),
         F.avg("value").alias("mean_value"),
@@ -126,7 +128,7 @@ def active_devices_per_day(*tables: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct devices per UTC day over any number of telemetry tables."""
     days = None
     for t in tables:
-        part = t.select(F.to_date("ts").alias("day"), "device_id")
+        part = t.select(utc_day("ts").alias("day"), "device_id")
         days = part if days is None else days.unionByName(part)
     return days.groupBy("day").agg(F.approx_count_distinct("device_id", rsd).alias("devices"))
 

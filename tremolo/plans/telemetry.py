@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tremolo.operators import telemetry as tel
 from tremolo.operators.asof import asof_latest
 from tremolo.functions.moments import feature_columns, window_moments
+from tremolo.functions.time import SECONDS_PER_DAY, utc_floor
 from tremolo.operators.features import FEATURE_CHANNELS, count_windows
 from tremolo.operators.positions import BLOCK_ROWS, sequence_positions
 from tremolo.session import scratch_path
@@ -96,24 +97,24 @@ def run_energy_asof(spark: SparkSession, root: str) -> DataFrame:
 def tick_grid(log: DataFrame, every_seconds: int = 1) -> DataFrame:
     """Per device, every ``every_seconds`` from its first to its last ``ts`` (both floored).
 
-    The grid is generated per device and day on rows spread over all tasks, so a long
-    span never builds in one place.
+    The grid is generated per device and UTC day on rows spread over all tasks, so a long
+    span never builds in one place. All arithmetic is on epoch seconds.
     """
     spark = log.sparkSession
     span = log.groupBy("device_id").agg(
-        F.min(F.date_trunc("second", "ts")).alias("lo"), F.max(F.date_trunc("second", "ts")).alias("hi")
+        F.floor(F.min(F.unix_micros("ts")) / 1_000_000).alias("lo"),
+        F.floor(F.max(F.unix_micros("ts")) / 1_000_000).alias("hi"),
     )
+    day = F.lit(SECONDS_PER_DAY)
     days = span.select(
         "device_id", "lo", "hi",
-        F.explode(F.sequence(F.date_trunc("day", "lo"), F.date_trunc("day", "hi"), F.expr("interval 1 day"))).alias("day"),
+        F.explode(F.sequence(F.floor(F.col("lo") / day) * day, F.floor(F.col("hi") / day) * day, day)).alias("day"),
     ).repartition(spark.sparkContext.defaultParallelism, "device_id", "day")
     step = F.lit(every_seconds)
-    lo_s, day_s = F.unix_seconds(F.col("lo")), F.unix_seconds(F.col("day"))
-    first = lo_s + F.greatest(F.lit(0), F.ceil((day_s - lo_s) / step).cast("long")) * step
-    last = F.least(day_s + F.lit(86399), F.unix_seconds(F.col("hi")))
+    first = F.col("lo") + F.greatest(F.lit(0), F.ceil((F.col("day") - F.col("lo")) / step).cast("long")) * step
+    last = F.least(F.col("day") + day - 1, F.col("hi"))
     return days.where(first <= last).select(
-        "device_id",
-        F.explode(F.sequence(first, last, step)).alias("_s"),
+        "device_id", F.explode(F.sequence(first, last, step)).alias("_s"),
     ).select("device_id", F.timestamp_seconds("_s").alias("tick"))
 
 
@@ -139,10 +140,10 @@ def measure_baselines(requests: DataFrame, readings: DataFrame, n: int = tel.BAS
         "device_id", "ts", "seq", ((F.col("cpu") + F.col("gpu")) * F.lit(scale)).alias("reading"),
         F.unix_micros("ts").alias("_us"),
     )
-    by_time = Window.partitionBy("device_id", F.date_trunc("day", "ts")).orderBy("ts", "seq")
+    by_time = Window.partitionBy("device_id", utc_floor("ts", SECONDS_PER_DAY)).orderBy("ts", "seq")
     ranked = ordered.withColumn("_rank_in_day", F.row_number().over(by_time))
     positioned = sequence_positions(
-        ranked.withColumn("_day", F.date_trunc("day", "ts")),
+        ranked.withColumn("_day", utc_floor("ts", SECONDS_PER_DAY)),
         group_cols=["device_id"],
         block_cols=["_day"],
         order_cols=["ts", "seq"],

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremolo.functions.time import utc_day
 from tremolo.schemas import ENERGY_LOG, ENERGY_LOG_CSV
 from tremolo.session import path_exists
 
@@ -33,12 +34,12 @@ def scan_energy_log(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
 
 def append_energy_log(df: DataFrame, path: str) -> None:
     """Append rows to the log, never overwriting it."""
-    df.select(*LOG_COLUMNS).withColumn("day", F.to_date("ts")).write.mode("append").partitionBy("day").parquet(path)
+    df.select(*LOG_COLUMNS).withColumn("day", utc_day("ts")).write.mode("append").partitionBy("day").parquet(path)
 
 
 def merge_energy_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Insert the batch's unseen ``(device_id, seq)`` keys; existing keys stay unchanged."""
-    rows = batch.select(*LOG_COLUMNS).dropDuplicates(["device_id", "seq"]).withColumn("day", F.to_date("ts"))
+    rows = batch.select(*LOG_COLUMNS).dropDuplicates(["device_id", "seq"]).withColumn("day", utc_day("ts"))
     if path_exists(spark, path):
         stored = spark.read.parquet(path).select("device_id", "seq", "day")
         rows = rows.join(stored, ["device_id", "seq", "day"], "left_anti")
@@ -55,7 +56,7 @@ def ingest_rows(spark: SparkSession, path: str, rows: DataFrame) -> None:
     board window's start). Rows whose key is already in the log are skipped, so the
     committed log itself records progress: a rerun after a stop adds only what is missing.
     """
-    fresh = rows.withColumn("day", F.to_date("ts")).dropDuplicates(INGEST_KEY)
+    fresh = rows.withColumn("day", utc_day("ts")).dropDuplicates(INGEST_KEY)
     if path_exists(spark, path):
         stored = spark.read.parquet(path).select(*INGEST_KEY)
         fresh = fresh.join(stored, INGEST_KEY, "left_anti")
