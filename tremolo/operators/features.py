@@ -191,3 +191,12 @@ def pivot_channels(df: DataFrame, ids: Sequence[str], channels: Sequence[str] =
     """Long ``(sensor, reading)`` rows back to one column per channel; absent gives NULL."""
     return df.groupBy(*ids).pivot("sensor", list(channels)).agg(F.first("reading"))
 
+
+
+def union_recordings(*frames: DataFrame) -> DataFrame:
+    """Union recording frames by column name; a channel a frame lacks (a three-channel
+    logger's ``a4``) becomes NULL. Frames sharing one schema are better read in one scan."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

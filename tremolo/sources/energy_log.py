@@ -22,13 +22,21 @@ LOG_COLUMNS = ["device_id", "seq", "ts", "source", "value"]
 def scan_energy_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the log with its declared schema; a missing or empty log is an empty table.
 
-    ``fmt="csv"`` reads the monitors' headerless ``value,source`` text form.
+    ``fmt="csv"`` reads the monitors' headerless ``value,source`` text form of one log
+    file and numbers its lines as ``seq`` (append order).
     """
     schema = ENERGY_LOG_CSV if fmt == "csv" else ENERGY_LOG
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn("seq", F.lit(None).cast("long")) if fmt == "csv" else empty
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", False).csv(path)
+        from tremolo.sources.recordings import index_lines
+
+        lines = spark.read.schema(schema).option("header", False).csv(path).select(
+            "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block")
+        )
+        # The append position of each line: 1 for the first line of the log.
+        return index_lines(lines, "_file", "seq").select((F.col("seq") + 1).alias("seq"), "value", "source")
     return spark.read.schema(ENERGY_LOG).parquet(path).select(*LOG_COLUMNS)
 
 
