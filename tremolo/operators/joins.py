@@ -22,13 +22,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored.select(*[F.col(c).alias(c) for c in stored.columns])
 
 
+def size_checked(stored: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast of an already materialized table only when its row count is within ``max_rows``."""
+    if stored.count() <= max_rows:
+        return F.broadcast(stored)
+    return stored
+
+
 def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Materialize ``small``; hint a broadcast only when its row count is within ``max_rows``.
 
     Above the limit the table is returned unhinted and Spark plans a shuffle join
     (or AQE converts it at run time if it turns out small after all).
     """
-    small = materialize(small)
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    return size_checked(materialize(small), max_rows)

@@ -4,9 +4,10 @@ A ``row_number()`` over a window partitioned by a long series sends the whole se
 to one task, and one series can hold a large share of all rows. Instead rows are cut
 into bounded blocks that follow the group's order: each block's rows are counted
 (a small table, built with map-side partial aggregation), a running sum over the
-blocks gives each block's first position, and those offsets are joined back. Inside
-a block, a dense integer order column gives the position directly; only blocks with
-gaps fall back to a ``row_number()`` bounded by the block size.
+blocks gives each block's first position, and those offsets are joined back. When
+every block's integer order column is gap-free, positions are plain arithmetic and the
+rows are never shuffled; otherwise a ``row_number()`` bounded by the block size runs
+within each block (the small block table, already stored, tells which case holds).
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremolo.operators.joins import checked_broadcast
+from tremolo.operators.joins import materialize, size_checked
 
 #: Rows per block: bounds the fallback window and keeps the offset table small.
 BLOCK_ROWS = 1 << 16
@@ -58,16 +59,16 @@ def sequence_positions(
         F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"),
         F.sum("_n").over(by_group).alias(total_col),
     )
-    joined = keyed.join(checked_broadcast(stats), keys)
-
-    dense = joined.where(F.col("_dense")).withColumn(
-        pos_col, F.col("_off") + F.col(dense_col) - F.col("_lo")
-    )
-    in_block = Window.partitionBy(*keys).orderBy(*order_cols)
-    sparse = joined.where(~F.col("_dense")).withColumn(
-        pos_col, F.col("_off") + F.row_number().over(in_block) - 1
-    )
-    return dense.unionByName(sparse).drop(*block_names, "_lo", "_dense", "_off")
+    stats = materialize(stats)
+    all_dense = stats.where(~F.col("_dense")).limit(1).count() == 0
+    joined = keyed.join(size_checked(stats), keys)
+    if all_dense:
+        # Every block is gap-free: positions are arithmetic, with no shuffle of the rows.
+        positioned = joined.withColumn(pos_col, F.col("_off") + F.col(dense_col) - F.col("_lo"))
+    else:
+        in_block = Window.partitionBy(*keys).orderBy(*order_cols)
+        positioned = joined.withColumn(pos_col, F.col("_off") + F.row_number().over(in_block) - 1)
+    return positioned.drop(*block_names, "_lo", "_dense", "_off")
 
 
 #: Hex characters of the hash used as rank buckets: at most 16**4 offset rows.
