@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tremolo.operators import telemetry as tel
 from tremolo.operators.asof import asof_latest
 from tremolo.functions.moments import feature_columns, window_moments
-from tremolo.functions.time import SECONDS_PER_DAY, utc_floor
+from tremolo.functions.time import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_floor
 from tremolo.operators.features import FEATURE_CHANNELS, count_windows
 from tremolo.operators.positions import BLOCK_ROWS, sequence_positions
 from tremolo.session import scratch_path
@@ -119,13 +119,59 @@ def tick_grid(log: DataFrame, every_seconds: int = 1) -> DataFrame:
 
 
 def energy_timeline(spark: SparkSession, root: str, every_seconds: int = 1) -> DataFrame:
-    """Per device and second: latest board and host values so far, 0 before the first reading."""
-    log = energy_log(spark, root)
-    ticks = tick_grid(log, every_seconds)
-    filled = asof_latest(ticks, _log_values(log), ["device_id"], "tick", "ts", ["seq"], ["xylo", "mac"])
-    return filled.select(
-        "device_id", "tick", F.coalesce("xylo", F.lit(0.0)).alias("xylo"), F.coalesce("mac", F.lit(0.0)).alias("mac")
+    """Per device and second: latest board and host values so far, 0 before the first reading.
+
+    Values change only at the seconds where a reading first applies, so the timeline is
+    built from segments: every hour of a device's span and every such second start a
+    segment, an as-of lookup gives each start its values (a table the size of the log,
+    not of the grid), and each segment is expanded into its seconds directly. Segments
+    never cross an hour, so no expansion is larger than an hour of ticks, and the only
+    window runs over segment starts within one device-hour.
+    """
+    if every_seconds != 1:
+        log = energy_log(spark, root)
+        filled = asof_latest(tick_grid(log, every_seconds), _log_values(log), ["device_id"], "tick", "ts", ["seq"], ["xylo", "mac"])
+        return filled.select(
+            "device_id", "tick", F.coalesce("xylo", F.lit(0.0)).alias("xylo"), F.coalesce("mac", F.lit(0.0)).alias("mac")
+        )
+    return timeline_segments(energy_log(spark, root))
+
+
+def timeline_segments(log: DataFrame) -> DataFrame:
+    """The per-second timeline of a log, expanded from value segments (see ``energy_timeline``)."""
+    spark = log.sparkSession
+    hour = F.lit(SECONDS_PER_HOUR)
+    span = log.groupBy("device_id").agg(
+        F.floor(F.min(F.unix_micros("ts")) / 1_000_000).alias("lo"),
+        F.floor(F.max(F.unix_micros("ts")) / 1_000_000).alias("hi"),
+    )
+    hours = span.select(
+        "device_id", "lo", "hi",
+        F.explode(F.sequence(F.floor(F.col("lo") / hour) * hour, F.floor(F.col("hi") / hour) * hour, hour)).alias("_h"),
+    ).select("device_id", F.greatest("_h", "lo").alias("start"))
+    values = _log_values(log)
+    # The first whole second at or after each reading: where its value starts to show.
+    applies = F.ceil(F.unix_micros("ts") / 1_000_000)
+    changes = (
+        values.select("device_id", applies.alias("start"))
+        .join(span.select("device_id", "hi"), "device_id")
+        .where(F.col("start") <= F.col("hi"))
+        .select("device_id", "start")
+    )
+    starts = hours.unionByName(changes).distinct().withColumn("tick", F.timestamp_seconds("start"))
+    valued = asof_latest(starts, values, ["device_id"], "tick", "ts", ["seq"], ["xylo", "mac"])
+    in_hour = Window.partitionBy("device_id", F.floor(F.col("start") / hour)).orderBy("start")
+    hour_end = F.floor(F.col("start") / hour) * hour + hour - 1
+    segments = valued.join(span.select("device_id", "hi"), "device_id").withColumn(
+        "stop", F.least(F.coalesce(F.lead("start").over(in_hour) - 1, hour_end), hour_end, F.col("hi"))
+    )
+    expanded = segments.repartition(spark.sparkContext.defaultParallelism, "device_id", "start").select(
+        "device_id",
+        F.explode(F.sequence(F.col("start"), F.col("stop"))).alias("_s"),
+        F.coalesce("xylo", F.lit(0.0)).alias("xylo"),
+        F.coalesce("mac", F.lit(0.0)).alias("mac"),
     )
+    return expanded.select("device_id", F.timestamp_seconds("_s").alias("tick"), "xylo", "mac")
 
 
 def measure_baselines(requests: DataFrame, readings: DataFrame, n: int = tel.BASELINE_READINGS, scale: float = tel.BASELINE_SCALE) -> DataFrame:
