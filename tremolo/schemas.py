@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -85,5 +84,3 @@ FEATURE_CSV = StructType(
 EXAMPLE_FEATURES = ArrayType(FloatType())
 ONE_HOT = ArrayType(LongType())
 SPIKES = ArrayType(LongType())
-
-__all__ = [name for name in dir() if name.isupper()] + ["BooleanType"]

@@ -68,10 +68,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per SparkContext).
 
