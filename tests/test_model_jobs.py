@@ -69,3 +69,30 @@ def test_daily_active_devices_within_five_percent(spark, sf_small):
     got = {str(r.day): r.devices for r in telemetry.daily_active_devices_approx(spark, sf_small).collect()}
     assert set(got) == set(want)
     assert all(abs(got[d] - want[d]) <= 0.05 * want[d] for d in want)
+
+
+def test_run_latency_quantiles_within_rank_tolerance(spark, sf_small):
+    from tremolo.plans.runs import run_latency_quantiles
+
+    resolved = {r.request_id: r.model_file for r in models.model_request_resolution(spark, sf_small).collect()}
+    times: dict = {}
+    for r in spark.read.parquet(f"{sf_small}/inference_runs.parquet").dropDuplicates(["run_id"]).collect():
+        f = resolved.get(r.request_id) if r.request_id is not None else None
+        times.setdefault(f, {"snn": [], "ann": []})
+        for side in ("snn", "ann"):
+            t = r[f"{side}_time"]
+            if t is not None and t > 0:
+                times[f][side].append(t)
+    for row in run_latency_quantiles(spark, sf_small).collect():
+        for side in ("snn", "ann"):
+            vals = sorted(times[row.model_file][side])
+            n = len(vals)
+            assert row[f"n_{side}"] == n
+            for q in (0.5, 0.9, 0.99):
+                got = row[f"{side}_p{int(q * 100)}"]
+                if n == 0:
+                    assert got is None
+                    continue
+                target = max(1, -(-round(q * n * 1000) // 1000))
+                ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+                assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
