@@ -156,3 +156,26 @@ def test_days_and_hours_are_utc_whatever_the_session_zone(spark):
             assert len(ticks) == 4 and len(set(ticks)) == 4, zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_power_during_runs_matches_brute_force(spark):
+    rng = random.Random(9)
+    log = [(d, s, ts(rng.uniform(0, 30)), rng.choice(["xylo", "mac"]), rng.choice([None, rng.random()]))
+           for d in (1, 2) for s in range(300)]
+    log += log[:5]  # rows appended twice
+    runs = [(i, None, rng.choice([1, 2, 3]), ts(rng.uniform(0, 32)), "0", rng.uniform(0, 0.5), "1", rng.choice([None, rng.uniform(0, 3)]))
+            for i in range(60)]
+    ldf = spark.createDataFrame(log, "device_id long, seq long, ts timestamp, source string, value double")
+    rdf = spark.createDataFrame(runs, "run_id long, request_id long, device_id long, ts timestamp, ann_output string, "
+                                      "ann_time double, snn_output string, snn_time double")
+    got = {r.run_id: r for r in rn.power_during(rdf, ldf).collect()}
+    once = {(d, s): (t, src, v) for d, s, t, src, v in log}
+    for run_id, _, dev, end, _, ann, _, snn in runs:
+        end_us = int((end - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+        start_us = end_us - int((ann + (snn or 0.0)) * 1_000_000)
+        inside = [(src, v) for (d, _), (t, src, v) in once.items()
+                  if d == dev and v is not None and start_us <= int((t - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000) <= end_us]
+        for source in ("xylo", "mac"):
+            vals = [v for s_, v in inside if s_ == source]
+            assert got[run_id][f"n_{source}"] == len(vals)
+            assert got[run_id][f"mean_{source}"] == (pytest.approx(sum(vals) / len(vals)) if vals else None)

@@ -68,3 +68,44 @@ def latency_quantiles(runs_with_file: DataFrame, qs: Sequence[float] = (0.5, 0.9
         aggs += [F.count(pos).alias(f"n_{side}"), F.percentile_approx(pos, list(qs), accuracy).alias(f"_{side}_q")]
         names += [f"n_{side}"] + [F.col(f"_{side}_q")[i].alias(f"{side}_p{int(round(q * 100))}") for i, q in enumerate(qs)]
     return runs_with_file.groupBy("model_file").agg(*aggs).select("model_file", *names)
+
+
+def power_during(runs: DataFrame, log: DataFrame) -> DataFrame:
+    """Mean board and host power logged while each run was executing.
+
+    A run's ``ts`` is when its results came back; it executed during
+    ``[ts - (ann_time + snn_time), ts]``. Log rows inside that interval are matched by a
+    range join done as an equi-join: each run is expanded into the whole seconds its
+    interval touches (a handful per run), log rows carry their second, and the exact
+    bounds are applied after joining on (device, second). No device's log is paired with
+    all of its runs.
+    """
+    from tremolo.operators.telemetry import MAC, XYLO, distinct_rows
+
+    took = F.coalesce(F.col("ann_time"), F.lit(0.0)) + F.coalesce(F.col("snn_time"), F.lit(0.0))
+    spans = distinct_runs(runs).select(
+        "run_id", "device_id",
+        (F.unix_micros("ts") - (took * 1_000_000).cast("long")).alias("start_us"),
+        F.unix_micros("ts").alias("end_us"),
+    )
+    seconds = spans.select(
+        "*", F.explode(F.sequence(F.floor(F.col("start_us") / 1_000_000), F.floor(F.col("end_us") / 1_000_000))).alias("sec")
+    )
+    readings = distinct_rows(log).where(F.col("value").isNotNull()).select(
+        "device_id", "source", "value", F.unix_micros("ts").alias("us"), F.floor(F.unix_micros("ts") / 1_000_000).alias("sec")
+    )
+    inside = seconds.join(readings, ["device_id", "sec"]).where(
+        (F.col("us") >= F.col("start_us")) & (F.col("us") <= F.col("end_us"))
+    )
+    per_run = inside.groupBy("run_id").agg(
+        F.count(F.when(F.col("source") == XYLO, 1)).alias("n_xylo"),
+        F.avg(F.when(F.col("source") == XYLO, F.col("value"))).alias("mean_xylo"),
+        F.count(F.when(F.col("source") == MAC, 1)).alias("n_mac"),
+        F.avg(F.when(F.col("source") == MAC, F.col("value"))).alias("mean_mac"),
+    )
+    return spans.join(per_run, "run_id", "left").select(
+        "run_id", "device_id",
+        F.timestamp_micros("start_us").alias("started"), F.timestamp_micros("end_us").alias("ended"),
+        F.coalesce("n_xylo", F.lit(0)).alias("n_xylo"), "mean_xylo",
+        F.coalesce("n_mac", F.lit(0)).alias("n_mac"), "mean_mac",
+    )

@@ -30,3 +30,10 @@ def run_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     runs = rn.distinct_runs(read_table(spark, root, "inference_runs"))
     with_file = runs.join(resolved, "request_id", "left")
     return rn.latency_quantiles(with_file)
+
+
+def run_power_during(spark: SparkSession, root: str) -> DataFrame:
+    """Mean board and host power logged while each comparison run was executing."""
+    from tremolo.plans.telemetry import energy_log
+
+    return rn.power_during(read_table(spark, root, "inference_runs"), energy_log(spark, root))
