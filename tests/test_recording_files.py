@@ -60,3 +60,28 @@ def test_feature_file_round_trip(spark, small_splits):
     got = scan_features(spark, path).orderBy("row_no").collect()
     assert [r.row_no for r in got] == list(range(400))
     assert all(r.f0 == r.row_no and r.f3 is None and r.label == r.row_no % 2 for r in got)
+
+
+def test_upsert_replaces_touched_series_only_and_is_idempotent(spark):
+    from tremolo.operators import features as feat
+    from tremolo.sources.recordings import scan_series_features, upsert_series_features
+
+    schema = "file_path string, row_in_file long, a1 double, a2 double, a3 double, a4 double"
+
+    def rows(path, n, offset=0.0):
+        return [(path, i, float(i) + offset, 1.0 + (i % 7), float(i % 5), None) for i in range(n)]
+
+    store = tempfile.mkdtemp(prefix="tremolo-test-upsert-")
+    rows_store, feat_store = os.path.join(store, "rows"), os.path.join(store, "features")
+    early = spark.createDataFrame(rows("a/h30hz0.csv", 700) + rows("a/b30hz10.csv", 400), schema)
+    upsert_series_features(spark, rows_store, feat_store, early)
+    late = spark.createDataFrame(rows("b/h30hz0.csv", 350, 0.5) + rows("a/b30hz10.csv", 120), schema)  # a shorter copy lands
+    upsert_series_features(spark, rows_store, feat_store, late)
+    upsert_series_features(spark, rows_store, feat_store, late)
+    got = sorted(tuple(r) for r in scan_series_features(spark, feat_store).collect())
+    everything = spark.createDataFrame(rows("a/h30hz0.csv", 700) + rows("b/h30hz0.csv", 350, 0.5) + rows("a/b30hz10.csv", 120), schema)
+    want = sorted(tuple(r) for r in feat.raw_window_features(feat.accepted_recordings(everything)).collect())
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+    for a, b in zip(got, want):
+        assert all((x is None and y is None) or x == pytest.approx(y, rel=1e-9, abs=1e-12) for x, y in zip(a[3:], b[3:]))
+    assert {(r[0], r[1]) for r in got} == {("h", 0)}

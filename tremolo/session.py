@@ -81,7 +81,12 @@ def ship_package(spark: SparkSession) -> None:
     if getattr(spark.sparkContext, "_tremolo_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = local_path(scratch_path(spark, "pyfiles"))
+    shared = scratch_path(spark, "pyfiles")
+    if "://" in shared and not shared.startswith("file:"):
+        # A cluster file system: build the archive on the driver; addPyFile serves it to executors.
+        target_dir = tempfile.mkdtemp(prefix="tremolo-pyfiles-")
+    else:
+        target_dir = local_path(shared)
     os.makedirs(target_dir, exist_ok=True)
     archive = os.path.join(target_dir, "tremolo.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
