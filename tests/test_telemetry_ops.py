@@ -179,3 +179,16 @@ def test_power_during_runs_matches_brute_force(spark):
             vals = [v for s_, v in inside if s_ == source]
             assert got[run_id][f"n_{source}"] == len(vals)
             assert got[run_id][f"mean_{source}"] == (pytest.approx(sum(vals) / len(vals)) if vals else None)
+
+
+def test_energy_log_ingest_adds_nothing_when_run_again(spark, sf_small):
+    import os
+    import tempfile
+
+    from tremolo.plans.telemetry import board_power_per_second, energy_log_ingest, host_energy_rows
+
+    path = os.path.join(tempfile.mkdtemp(prefix="tremolo-test-ingest-"), "log")
+    first = energy_log_ingest(spark, sf_small, path).count()
+    again = energy_log_ingest(spark, sf_small, path).count()
+    expected = board_power_per_second(spark, sf_small).count() + host_energy_rows(spark, sf_small).count()
+    assert first == again == expected
