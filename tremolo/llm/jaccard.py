@@ -18,6 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,43 +98,69 @@ def _folded(bitmap: bytes, width: int) -> np.ndarray:
     return np.bitwise_xor.reduce(bits.reshape(-1, width), axis=0)
 
 
-def _alike(centre: tuple, members: list[tuple]) -> list[bool]:
-    """Which members (id, set, bit map) are linked with the centre."""
-    _, own, own_map = centre
-    a = np.frombuffer(own, np.uint64)
-    out = [False] * len(members)
-    by_width: dict[int, list[int]] = {}
-    for i, (_, _, bitmap) in enumerate(members):
-        by_width.setdefault(min(len(bitmap), len(own_map)), []).append(i)
-    for width, rows in by_width.items():
-        sizes = np.array([len(members[i][1]) // 8 for i in rows])
-        maps = np.stack([_folded(members[i][2], width) for i in rows])
-        apart = np.bitwise_count(maps ^ _folded(own_map, width)).sum(axis=1, dtype=np.int64)
-        most = (len(a) + sizes - apart) // 2  # every differing bit is an element of one set only
-        for i, size, bound in zip(rows, sizes, most):
-            if (100 + THRESHOLD) * bound >= THRESHOLD * (len(a) + size):
-                common = len(np.intersect1d(a, np.frombuffer(members[i][1], np.uint64), assume_unique=True))
-                out[i] = 100 * common >= THRESHOLD * (len(a) + size - common)
+def _within_bound(size: int, bitmap: bytes, sizes: list[int], bitmaps: list[bytes]) -> np.ndarray:
+    """Which sets could be similar enough to the first one, going by sizes and bit maps alone."""
+    out, sizes = np.zeros(len(sizes), bool), np.array(sizes)
+    widths = np.array([min(len(b), len(bitmap)) for b in bitmaps])
+    for width in np.unique(widths):
+        rows = np.flatnonzero(widths == width)
+        maps = np.stack([_folded(bitmaps[i], width) for i in rows])
+        apart = np.bitwise_count(maps ^ _folded(bitmap, width)).sum(axis=1, dtype=np.int64)
+        most = (size + sizes[rows] - apart) // 2  # every differing bit is an element of one set only
+        out[rows] = (100 + THRESHOLD) * most >= THRESHOLD * (size + sizes[rows])
     return out
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(one: bytes, two: bytes) -> bool:
+    """Whether two sorted sets are similar enough."""
+    a, b = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= THRESHOLD * (len(a) + len(b) - common)
+
+
+def _possible(pairs: DataFrame, maps: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that their bit maps allow; ``maps`` has id, size and bitmap."""
+
+    def run(batches):
+        centre = None
+        for batch in batches:
+            found, start = [], 0
+            a, _, roles, ids, sizes, bitmaps = (c.to_pylist() for c in batch.columns)
+            for stop in [*(i for i, role in enumerate(roles) if role == 0), len(roles)]:
+                if stop > start:
+                    allowed = _within_bound(*centre, sizes[start:stop], bitmaps[start:stop])
+                    found += [(a[start], ids[start + i]) for i in np.flatnonzero(allowed)]
+                if stop < len(roles):
+                    centre, start = (sizes[stop], bitmaps[stop]), stop + 1
+            yield arrow_batch(["a", "b"], ["long", "long"], zip(*found) if found else [[], []])
+
+    return tiles(pairs, maps, TILE_ROWS).mapInArrow(run, "a long, b long")
+
+
+def _linked(pairs: DataFrame, rows: DataFrame, levels: Broadcast) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough."""
+
+    def measure(batches):
+        for part in chunks(batches):
+            sets = [s.tobytes() for s in _shingles(part.column(1), levels.value)]
+            yield arrow_batch(["id", "shingles"], ["long", "binary"], [part.column(0), sets])
+
     def run(batches):
         centre = None
         for batch in batches:
-            rows = [c.to_pylist() for c in (batch.column(0), *batch.columns[2:])]
-            found, members = [], []
-            for a, role, *entry in zip(*rows):
+            found = []
+            for a, role, other, shingles in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3, 4))):
                 if role == 0:
-                    found += [(centre[0], m[0]) for m, yes in zip(members, _alike(centre, members) if members else ()) if yes]
-                    centre, members = entry, []
-                else:
-                    members.append(entry)
-            if members:
-                found += [(centre[0], m[0]) for m, yes in zip(members, _alike(centre, members)) if yes]
+                    centre = shingles
+                elif _similar(centre, shingles):
+                    found.append((a, other))
             yield arrow_batch(["a", "b"], ["long", "long"], zip(*found) if found else [[], []])
 
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared_documents")
+    sets = stored(
+        rows.join(wanted, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(measure, "id long, shingles binary"),
+        "shingle_sets",
+    )
     return tiles(pairs, sets, TILE_ROWS).mapInArrow(run, "a long, b long")
 
 
@@ -149,24 +176,27 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     levels = spark.sparkContext.broadcast(_commonness(rows))
-    names = ["doc_id", "n_shingles", "copy", "prefix"]
+    names = ["doc_id", "n_shingles", "copy", "prefix", "bitmap"]
 
     def sign(batches):
         for part in chunks(batches):
-            sizes, copies, prefixes = [], [], []
+            sizes, copies, prefixes, bitmaps = [], [], [], []
             for shingles in _shingles(part.column(1), levels.value):
                 n = len(shingles)
                 sizes.append(n)
                 copies.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if n else None)
                 prefixes.append(shingles[: n - -(-THRESHOLD * n // 100) + 1].view(np.int64) if n else [])
-            yield arrow_batch(names, ["long", "long", "binary", "array<long>"], [part.column(0), sizes, copies, prefixes])
+                bitmaps.append(_bitmap(shingles) if n else None)
+            yield arrow_batch(names, ["long", "long", "binary", "array<long>", "binary"],
+                              [part.column(0), sizes, copies, prefixes, bitmaps])
 
-    signed = stored(rows.mapInArrow(sign, "doc_id long, n_shingles long, copy binary, prefix array<long>"), "shingle_prefixes")
+    signed = stored(rows.mapInArrow(sign, "doc_id long, n_shingles long, copy binary, prefix array<long>, bitmap binary"), "shingle_prefixes")
     classes = stored(
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("copy").agg(F.min("doc_id").alias("first")), "shingle_classes"
     ).withColumnRenamed("copy", "class")
 
     band = F.floor(F.log(F.col("n_shingles")) / math.log(100 / THRESHOLD)).cast("int")
+    maps = signed.where("n_shingles > 0").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bitmap")
     holders = signed.join(classes, F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"]).select(
         F.explode("prefix").alias("shingle"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), band.alias("band")
     )
@@ -177,19 +207,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         "shared_shingles",
     )
 
-    def measure(batches):
-        for part in chunks(batches):
-            sets = list(_shingles(part.column(1), levels.value))
-            yield arrow_batch(["id", "shingles", "bitmap"], ["long", "binary", "binary"],
-                              [part.column(0), [s.tobytes() for s in sets], [_bitmap(s) for s in sets]])
-
-    wanted = shared.select("id").distinct()
-    sets = stored(
-        rows.join(wanted, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
-        .mapInArrow(measure, "id long, shingles binary, bitmap binary"), "shingle_sets",
-    )
     tried = stored(shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "tile_pairs")
-    links = stored(_compare(tried, sets), "document_links")
+    links = stored(_linked(stored(_possible(tried, maps), "possible_links"), rows, levels), "document_links")
     groups = connected(links)
 
     grouped = shared.join(groups, F.col("id") == F.col("node"), "left").select(
@@ -207,7 +226,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     others = left.join(right, near).select(
         F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")
     ).distinct().join(tried, ["a", "b"], "left_anti")
-    more = stored(_compare(others, sets), "document_links")
+    more = stored(_linked(stored(_possible(others, maps), "possible_links"), rows, levels), "document_links")
     if more.limit(1).count():
         groups = connected(links.union(more))
 
