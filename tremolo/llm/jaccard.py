@@ -88,11 +88,16 @@ def _commonness(rows: DataFrame) -> np.ndarray:
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:
-    """Parities of the set's elements in about as many hashed bits as it has elements."""
-    width = 1 << max(6, math.ceil(math.log2(max(1, len(shingles)))))
+    """Parities of the set's elements in two to four times as many hashed bits as it has elements."""
+    width = _width(len(shingles))
     return np.packbits(np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1).tobytes()
 
 
+def _width(size: float) -> int:
+    """Bits of a map: a power of two that never falls as the size grows, so wide maps fold to narrow ones."""
+    return 1 << max(6, math.ceil(math.log2(max(1, size))) + 1)
+
+
 def _folded(bitmap: bytes, width: int) -> np.ndarray:
     bits = np.frombuffer(bitmap, np.uint8)
     return np.bitwise_xor.reduce(bits.reshape(-1, width), axis=0)
@@ -137,6 +142,74 @@ def _possible(pairs: DataFrame, maps: DataFrame) -> DataFrame:
     return tiles(pairs, maps, TILE_ROWS).mapInArrow(run, "a long, b long")
 
 
+def _meeting(open_: DataFrame, maps: DataFrame) -> DataFrame:
+    """Pairs of different groups that share a shingle and that sizes and bit maps allow.
+
+    ``open_`` has shingle, id, band and group. All holders of a shingle in one band of sizes meet each
+    other and those of the band below, in tiles of about TILE_ROWS; pairs are formed inside a task and
+    leave it only within the bound.
+    """
+    blocks = open_.groupBy("shingle", "band").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles")).withColumnsRenamed(
+        {"shingle": "of_shingle", "band": "of_band"}
+    )
+    home = F.pmod(F.xxhash64("id"), "tiles")
+    sent = open_.withColumn("to", F.explode(F.array("band", F.col("band") + 1))).join(
+        blocks, (F.col("shingle") == F.col("of_shingle")) & (F.col("to") == F.col("of_band"))
+    ).select("shingle", "to", "id", "group", (F.col("to") > F.col("band")).alias("below"), home.alias("home"),
+             F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("tile"))
+    sent = sent.where("below or tile >= home").withColumn("role", F.when(F.col("below") | (F.col("tile") > F.col("home")), 1).otherwise(0))
+    met = sent.withColumnRenamed("id", "doc").join(maps, F.col("doc") == F.col("id")).select(
+        "shingle", "to", "tile", "role", "doc", "group", "size", "bitmap"
+    )
+
+    def run(batches):
+        block = None
+        for batch in batches:
+            found = []
+            for shingle, band, tile, role, doc, group, size, bitmap in zip(*(c.to_pylist() for c in batch.columns)):
+                if block is None or block[0] != (shingle, band, tile):
+                    # Every set here has at least this many elements, so every map folds to their width.
+                    least = 0.999 * (100 / THRESHOLD) ** (band - 1)
+                    block, held = ((shingle, band, tile), _width(least) // 8), _Held()
+                bits = _folded(bitmap, block[1])
+                found += [(min(doc, x), max(doc, x)) for x in held.possible(group, size, bits)]
+                if role == 0:
+                    held.add(doc, group, size, bits)
+            yield arrow_batch(["a", "b"], ["long", "long"], zip(*set(found)) if found else [[], []])
+
+    return met.repartition("shingle", "to", "tile").sortWithinPartitions("shingle", "to", "tile", "role").mapInArrow(
+        run, "a long, b long"
+    )
+
+
+class _Held:
+    """The documents of a tile: ids, groups, sizes and folded bit maps, in growing arrays."""
+
+    def __init__(self):
+        self.n, self.rows, self.bits = 0, np.zeros((8, 3), np.int64), None
+
+    def add(self, doc: int, group: int, size: int, bits: np.ndarray) -> None:
+        if self.bits is None:
+            self.bits = np.zeros((8, len(bits)), np.uint8)
+        if self.n == len(self.rows):
+            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+            self.bits = np.concatenate([self.bits, np.zeros_like(self.bits)])
+        self.rows[self.n], self.bits[self.n] = (doc, group, size), bits
+        self.n += 1
+
+    def possible(self, group: int, size: int, bits: np.ndarray) -> list[int]:
+        """Held documents of other groups that could be similar enough."""
+        if not self.n:
+            return []
+        docs, groups, sizes = self.rows[: self.n].T
+        both = sizes + size
+        near = np.flatnonzero((groups != group) & (100 * np.minimum(sizes, size) >= THRESHOLD * np.maximum(sizes, size)))
+        if not len(near):
+            return []
+        apart = np.bitwise_count(self.bits[near] ^ bits).sum(axis=1, dtype=np.int64)
+        return docs[near[(100 + THRESHOLD) * ((both[near] - apart) // 2) >= THRESHOLD * both[near]]].tolist()
+
+
 def _linked(pairs: DataFrame, rows: DataFrame, levels: Broadcast) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough."""
 
@@ -212,21 +285,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     groups = connected(links)
 
     grouped = shared.join(groups, F.col("id") == F.col("node"), "left").select(
-        "shingle", "id", "size", "band", F.coalesce("component", "id").alias("group")
+        "shingle", "id", "band", F.coalesce("component", "id").alias("group")
     )
     open_ = grouped.withColumn("low", F.min("group").over(alike)).withColumn("high", F.max("group").over(alike)).where(
         "low <> high"
     ).drop("low", "high")
     open_ = stored(open_, "open_shingles")
-    left, right = open_.alias("l"), open_.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1))).alias("r")
-    near = (
-        (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.band") == F.col("r.band")) & (F.col("l.group") != F.col("r.group"))
-        & (100 * F.least("l.size", "r.size") >= THRESHOLD * F.greatest("l.size", "r.size"))
-    )
-    others = left.join(right, near).select(
-        F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")
-    ).distinct().join(tried, ["a", "b"], "left_anti")
-    more = stored(_linked(stored(_possible(others, maps), "possible_links"), rows, levels), "document_links")
+    others = stored(_meeting(open_, maps), "possible_links").distinct().join(tried, ["a", "b"], "left_anti")
+    more = stored(_linked(stored(others, "untried_links"), rows, levels), "document_links")
     if more.limit(1).count():
         groups = connected(links.union(more))
 

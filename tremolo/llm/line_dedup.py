@@ -144,7 +144,8 @@ def delete_repeated_lines(docs: DataFrame) -> DataFrame:
     def rest(text: pd.Series, gone: pd.Series) -> pd.Series:
         return pd.Series([_without(t, g) for t, g in zip(text, gone)], dtype=object)
 
-    joined = docs.join(gone, F.col("doc_id") == F.col("__id"), "left").withColumn(
+    # Sorted on both sides at any size, so the cost of moving texts grows evenly with the input.
+    joined = docs.join(gone.hint("merge"), F.col("doc_id") == F.col("__id"), "left").withColumn(
         "__text", F.when(F.col("__gone").isNull(), F.col("text")).otherwise(rest("text", "__gone"))
     )
     return joined.select(
