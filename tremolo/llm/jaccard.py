@@ -8,7 +8,8 @@ centre, is compared with the others. Bit maps of the hashed sets bound the overl
 pairs within the bound are settled by intersecting the sorted sets.
 
 Copies are one set from the start. Most near copies then join their group through a tile's
-first document; only documents that are still in different groups are compared with each other.
+first document, or one more partner; only documents that are still in different groups are compared
+with all others.
 """
 
 from __future__ import annotations
@@ -142,12 +143,12 @@ def _possible(pairs: DataFrame, maps: DataFrame) -> DataFrame:
     return tiles(pairs, maps, TILE_ROWS).mapInArrow(run, "a long, b long")
 
 
-def _meeting(open_: DataFrame, maps: DataFrame) -> DataFrame:
+def _meeting(open_: DataFrame, maps: DataFrame, every: bool) -> DataFrame:
     """Pairs of different groups that share a shingle and that sizes and bit maps allow.
 
     ``open_`` has shingle, id, band and group. All holders of a shingle in one band of sizes meet each
     other and those of the band below, in tiles of about TILE_ROWS; pairs are formed inside a task and
-    leave it only within the bound.
+    leave it only within the bound. With ``every``, all such pairs do, otherwise one for each document.
     """
     blocks = open_.groupBy("shingle", "band").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles")).withColumnsRenamed(
         {"shingle": "of_shingle", "band": "of_band"}
@@ -172,7 +173,8 @@ def _meeting(open_: DataFrame, maps: DataFrame) -> DataFrame:
                     least = 0.999 * (100 / THRESHOLD) ** (band - 1)
                     block, held = ((shingle, band, tile), _width(least) // 8), _Held()
                 bits = _folded(bitmap, block[1])
-                found += [(min(doc, x), max(doc, x)) for x in held.possible(group, size, bits)]
+                partners = held.possible(group, size, bits)
+                found += [(min(doc, x), max(doc, x)) for x in (partners if every else partners[:1])]
                 if role == 0:
                     held.add(doc, group, size, bits)
             yield arrow_batch(["a", "b"], ["long", "long"], zip(*set(found)) if found else [[], []])
@@ -198,7 +200,7 @@ class _Held:
         self.n += 1
 
     def possible(self, group: int, size: int, bits: np.ndarray) -> list[int]:
-        """Held documents of other groups that could be similar enough."""
+        """Held documents of other groups that could be similar enough, the likeliest first."""
         if not self.n:
             return []
         docs, groups, sizes = self.rows[: self.n].T
@@ -207,7 +209,9 @@ class _Held:
         if not len(near):
             return []
         apart = np.bitwise_count(self.bits[near] ^ bits).sum(axis=1, dtype=np.int64)
-        return docs[near[(100 + THRESHOLD) * ((both[near] - apart) // 2) >= THRESHOLD * both[near]]].tolist()
+        allowed = np.flatnonzero((100 + THRESHOLD) * ((both[near] - apart) // 2) >= THRESHOLD * both[near])
+        order = np.argsort(apart[allowed] / both[near][allowed], kind="stable")
+        return docs[near[allowed[order]]].tolist()
 
 
 def _linked(pairs: DataFrame, rows: DataFrame, levels: Broadcast) -> DataFrame:
@@ -282,20 +286,22 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     tried = stored(shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "tile_pairs")
     links = stored(_linked(stored(_possible(tried, maps), "possible_links"), rows, levels), "document_links")
+    # Documents that their tile's first one left out: each tries one more partner, then all that are left.
+    for every in (False, True):
+        groups = connected(links)
+        grouped = shared.join(groups, F.col("id") == F.col("node"), "left").select(
+            "shingle", "id", "band", F.coalesce("component", "id").alias("group")
+        )
+        open_ = stored(
+            grouped.withColumn("low", F.min("group").over(alike)).withColumn("high", F.max("group").over(alike))
+            .where("low <> high").drop("low", "high"), "open_shingles",
+        )
+        met = _meeting(open_, maps, every).distinct().join(tried, ["a", "b"], "left_anti")
+        others = stored(met, "possible_links")
+        links = links.union(stored(_linked(others, rows, levels), "document_links"))
+        tried = tried.union(others)
     groups = connected(links)
 
-    grouped = shared.join(groups, F.col("id") == F.col("node"), "left").select(
-        "shingle", "id", "band", F.coalesce("component", "id").alias("group")
-    )
-    open_ = grouped.withColumn("low", F.min("group").over(alike)).withColumn("high", F.max("group").over(alike)).where(
-        "low <> high"
-    ).drop("low", "high")
-    open_ = stored(open_, "open_shingles")
-    others = stored(_meeting(open_, maps), "possible_links").distinct().join(tried, ["a", "b"], "left_anti")
-    more = stored(_linked(stored(others, "untried_links"), rows, levels), "document_links")
-    if more.limit(1).count():
-        groups = connected(links.union(more))
-
     labelled = classes.join(groups, F.col("first") == F.col("node"), "left").select(
         "class", F.coalesce("component", "first").alias("component")
     )
