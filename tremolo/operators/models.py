@@ -44,15 +44,19 @@ def timesteps_of(file_name: Column) -> Column:
 
 def parse_checkpoints(files: DataFrame) -> DataFrame:
     """Per file: ``parses``, ``layers`` (map of layer key -> parameter map) and ``n_layers``."""
-    root = F.from_json(F.col("body"), "map<string,string>")
+    # As the only element of an array, the whole body has to be one JSON value.
+    strict = {"allowSingleQuotes": "false"}
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>", strict)
+    parses = F.coalesce(F.size(whole) == 1, F.lit(False))
+    root = F.when(parses, F.from_json(F.col("body"), "map<string,string>", strict))
     only_seq = (F.size(root) == 1) & F.map_contains_key(root, "seq")
     layer_text = F.when(only_seq, F.element_at(root, F.lit("seq"))).otherwise(F.col("body"))
     layers = F.from_json(layer_text, "map<string,map<string,string>>")
     return files.select(
         "file_name",
-        root.isNotNull().alias("parses"),
+        parses.alias("parses"),
         F.when(root.isNotNull(), layers).alias("layers"),
-    ).withColumn("n_layers", F.when(F.col("parses"), F.size("layers")).cast("int"))
+    ).withColumn("n_layers", F.when(F.col("parses"), F.when(F.col("layers").isNull(), 0).otherwise(F.size("layers"))).cast("int"))
 
 
 def _numeric_matrix(text: Column) -> Column:
@@ -87,7 +91,7 @@ def shape_check(params: DataFrame) -> DataFrame:
         F.struct(
             F.col("layer"),
             F.size("matrix").alias("rows"),
-            F.size(F.element_at("matrix", 1)).alias("cols"),
+            F.coalesce(F.size(F.try_element_at("matrix", F.lit(1))), F.lit(0)).alias("cols"),
         ).alias("shape"),
     )
     per_file = weights.groupBy("file_name").agg(F.array_sort(F.collect_list("shape")).alias("shapes"))

@@ -1,8 +1,8 @@
 """Score examples with the conventional (ANN) and spiking (SNN) networks.
 
 Parameters come from the checkpoint parameter table. Only the chosen models' parameters
-are collected (a few thousand numbers per model, checked against a bound), turned into
-NumPy arrays and broadcast; examples are scored where they lie with ``mapInPandas``,
+are collected (a few thousand numbers per model, many models in groups of bounded size),
+turned into NumPy arrays and broadcast; examples are scored where they lie with ``mapInPandas``,
 a whole Arrow batch at a time, with no shuffle.
 
 Spiking dynamics (current-based leaky integrate-and-fire, reset by subtraction): each
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from tremolo.session import ship_package
 
-#: Upper bound on parameter values collected for scoring.
-MAX_MODEL_VALUES = 5_000_000
+#: Parameter values that are loaded and broadcast together; a single larger network goes alone.
+GROUP_VALUES = 5_000_000
 
 
 @dataclass
@@ -59,13 +59,22 @@ def _as_array(rows: pd.DataFrame) -> np.ndarray:
     return out
 
 
+def network_groups(params: DataFrame, limit: int = GROUP_VALUES) -> list[list[str]]:
+    """Model ids in groups of at most ``limit`` parameter values, to be scored one group after another."""
+    groups, room = [], 0
+    for row in params.groupBy("model_id").count().orderBy("model_id").collect():
+        if not groups or row["count"] > room:
+            groups.append([])
+            room = limit
+        groups[-1].append(row["model_id"])
+        room -= row["count"]
+    return groups
+
+
 def load_networks(params: DataFrame, model_ids: list[str] | None = None) -> dict[str, Network]:
     """Collect the parameters of ``model_ids`` (all when None) into NumPy networks."""
     if model_ids is not None:
         params = params.where(F.col("model_id").isin(model_ids))
-    n_values = params.count()
-    if n_values > MAX_MODEL_VALUES:
-        raise ValueError(f"{n_values} parameter values exceed the scoring bound {MAX_MODEL_VALUES}")
     pdf = params.toPandas()
     networks: dict[str, Network] = {}
     for model_id, model_rows in pdf.groupby("model_id", sort=True):
@@ -158,16 +167,12 @@ def snn_simulate(net: Network, x: np.ndarray, steps: int) -> tuple[np.ndarray, n
 
 def _feature_matrix(features: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """Stack ``array<float>`` cells into an (n, 16) float64 matrix and a mask of complete rows."""
-    n = len(features)
-    x = np.zeros((n, 16))
-    ok = np.zeros(n, dtype=bool)
-    for r, vec in enumerate(features):
-        if vec is None:
-            continue
-        arr = np.array([np.nan if v is None else v for v in vec], dtype=np.float32)
-        if arr.shape == (16,) and not np.isnan(arr).any():
-            x[r] = arr.astype(np.float64)
-            ok[r] = True
+    lengths = np.fromiter((-1 if v is None else len(v) for v in features), np.int64, len(features))
+    x, ok = np.zeros((len(features), 16)), lengths == 16
+    if ok.any():
+        x[ok] = np.concatenate(features[ok].tolist()).astype(np.float32).reshape(-1, 16)
+        ok &= ~np.isnan(x).any(axis=1)
+        x[~ok] = 0
     return x, ok
 
 

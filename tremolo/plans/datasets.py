@@ -19,7 +19,9 @@ MODES = ("train", "val", "test", "all", "live")
 
 
 def _write_splits(spark: SparkSession, root: str, path: str) -> None:
-    ds.example_splits(gearbox_feature_table(spark, root)).write.mode("overwrite").partitionBy("split").parquet(path)
+    ds.example_splits(gearbox_feature_table(spark, root)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"  # splits of an earlier, larger table go as well
+    ).partitionBy("split").parquet(path)
 
 
 def example_splits(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +58,22 @@ def networks(spark: SparkSession, root: str, model_ids: list[str] | None = None,
     return sc.load_networks(params, model_ids)
 
 
+def _each_group(spark: SparkSession, root: str, score, family: str | None = None, beside: str | None = None) -> DataFrame:
+    """Union of ``score(networks)`` over groups of checkpoints small enough to load together.
+
+    The network named ``beside`` joins every group.
+    """
+    params = checkpoint_parameters(spark, root)
+    chosen = params.where(F.col("family") != "ann") if family == "spiking" else params
+    groups = sc.network_groups(chosen) or [[]]
+    return reduce(DataFrame.union, (score(sc.load_networks(params, sorted({*g, *([beside] if beside else [])}))) for g in groups))
+
+
+def _catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Name and family of every valid checkpoint."""
+    return checkpoint_parameters(spark, root).select(F.col("model_id").alias("model_file"), "family").distinct()
+
+
 def _one(nets: dict, name: str):
     if name not in nets:
         raise ValueError(f"no valid checkpoint named {name}")
@@ -83,15 +101,17 @@ def snn_output_raster(spark: SparkSession, root: str, model_file: str = mdl.DEFA
 
 def spike_activity_per_layer(spark: SparkSession, root: str, steps: int = SNN_STEPS) -> DataFrame:
     """Total and per-example spikes of every LIF layer of every valid spiking checkpoint."""
-    nets = networks(spark, root, family="spiking")
-    partial = sc.layer_activity(test_examples(spark, root), nets, steps)
+    examples, found = test_examples(spark, root), []
+
+    def activity(nets: dict) -> DataFrame:
+        found.extend((name, net.layers[pos].index) for name, net in nets.items() for pos, _ in sc.spike_pairs(net))
+        return sc.layer_activity(examples, nets, steps)
+
+    partial = _each_group(spark, root, activity, family="spiking")
     sums = partial.groupBy("model_file", "layer").agg(
         F.sum("n_examples").alias("n_examples"), F.sum("total_spikes").alias("total_spikes")
     )
-    layers = spark.createDataFrame(
-        [(name, net.layers[pos].index) for name, net in nets.items() for pos, _ in sc.spike_pairs(net)],
-        "model_file string, layer int",
-    )
+    layers = spark.createDataFrame(found, "model_file string, layer int")
     out = layers.join(sums, ["model_file", "layer"], "left").select(
         "model_file", "layer",
         F.coalesce("n_examples", F.lit(0)).cast("long").alias("n_examples"),
@@ -104,7 +124,8 @@ def spike_activity_per_layer(spark: SparkSession, root: str, steps: int = SNN_ST
 
 def model_output_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Conventional and spiking outputs of each test example side by side (full outer join)."""
-    ann = ann_scores(spark, root).where(F.col("split") == "test").select(
+    net = _one(networks(spark, root, [mdl.ANN_FILE]), mdl.ANN_FILE)
+    ann = sc.ann_score(test_examples(spark, root), net, [*KEY, "label"]).select(
         *KEY, F.col("label").alias("ann_label"), F.col("prediction").alias("ann_prediction")
     )
     snn = snn_scores(spark, root).select(
@@ -122,8 +143,7 @@ def model_output_comparison(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _tallies(spark, root, nets, group_cols, reference=None):
-    partial = sc.prediction_tallies(test_examples(spark, root), nets, group_cols, reference, SNN_STEPS)
+def _sum_tallies(partial: DataFrame, group_cols: list[str]) -> DataFrame:
     return partial.groupBy(*group_cols, "model_file", "family").agg(
         *[F.sum(c).alias(c) for c in ("n_examples", "n_pred", "correct", "n_both", "agree")]
     )
@@ -131,10 +151,9 @@ def _tallies(spark, root, nets, group_cols, reference=None):
 
 def checkpoint_sweep_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Test accuracy of every valid checkpoint, spiking ones at 50 steps."""
-    nets = networks(spark, root)
-    catalog = spark.createDataFrame([(n, net.family) for n, net in nets.items()], "model_file string, family string")
-    t = _tallies(spark, root, nets, [])
-    out = catalog.join(t.drop("family"), "model_file", "left")
+    examples = test_examples(spark, root)
+    t = _sum_tallies(_each_group(spark, root, lambda nets: sc.prediction_tallies(examples, nets, [], None, SNN_STEPS)), [])
+    out = _catalog(spark, root).join(t.drop("family"), "model_file", "left")
     n = F.coalesce("n_pred", F.lit(0)).cast("long")
     correct = F.coalesce("correct", F.lit(0)).cast("long")
     return out.select(
@@ -145,10 +164,12 @@ def checkpoint_sweep_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 def ann_snn_agreement(spark: SparkSession, root: str) -> DataFrame:
     """How often each valid spiking checkpoint predicts the conventional network's class."""
-    nets = networks(spark, root)
-    spiking = [n for n, net in nets.items() if net.spiking]
-    catalog = spark.createDataFrame([(n,) for n in spiking], "model_file string")
-    t = _tallies(spark, root, nets, [], reference=mdl.ANN_FILE).where(F.col("family") != "ann")
+    examples = test_examples(spark, root)
+    catalog = _catalog(spark, root).where(F.col("family") != "ann").select("model_file")
+    partial = _each_group(
+        spark, root, lambda nets: sc.prediction_tallies(examples, nets, [], mdl.ANN_FILE, SNN_STEPS), "spiking", mdl.ANN_FILE
+    )
+    t = _sum_tallies(partial, []).where(F.col("family") != "ann")
     out = catalog.join(t, "model_file", "left")
     n = F.coalesce("n_both", F.lit(0)).cast("long")
     agree = F.coalesce("agree", F.lit(0)).cast("long")
@@ -158,7 +179,8 @@ def ann_snn_agreement(spark: SparkSession, root: str) -> DataFrame:
 def accuracy_by_load(spark: SparkSession, root: str) -> DataFrame:
     """Test accuracy of the conventional and the default spiking network per state and load."""
     nets = networks(spark, root, [mdl.ANN_FILE, mdl.DEFAULT_SNN_FILE])
-    t = _tallies(spark, root, nets, ["state", "load"])
+    by_load = sc.prediction_tallies(test_examples(spark, root), nets, ["state", "load"], None, SNN_STEPS)
+    t = _sum_tallies(by_load, ["state", "load"])
     wide = t.groupBy("state", "load").agg(
         F.max("n_examples").alias("n"),
         F.sum(F.when(F.col("model_file") == mdl.ANN_FILE, F.col("correct"))).alias("ann_correct"),

@@ -2,12 +2,13 @@
 
 The feature table, the example splits and the checkpoint parameter table are inputs to
 many jobs. Each is written to the shared checkpoint folder once per input version (the
-input files' modification time and size) and read back by every job that needs it,
+input files' paths, sizes and modification times) and read back by every job that needs it,
 instead of being recomputed per job.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -16,16 +17,18 @@ from tremolo.session import path_exists, scratch_path
 
 
 def input_version(spark: SparkSession, paths: Sequence[str]) -> tuple:
-    """(path, length, latest modification time) of each input, through Hadoop's file system."""
+    """Each input's path and a digest of its files' paths, lengths and times, through Hadoop's file system."""
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     out = []
     for p in paths:
         hpath = jvm.org.apache.hadoop.fs.Path(p)
         fs = hpath.getFileSystem(conf)
-        status = fs.getFileStatus(hpath)
-        summary = fs.getContentSummary(hpath)
-        out.append((p, int(summary.getLength()), int(status.getModificationTime())))
+        files, found = fs.listFiles(hpath, True), []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+        out.append((p, hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()))
     return tuple(out)
 
 

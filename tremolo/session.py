@@ -34,13 +34,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for durable intermediate data.
 
     Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder). Only when
-    neither is set, as in local tests, a private folder is created and registered.
+    neither is set, a private folder on Hadoop's default file system is created and registered.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="tremolo-ckpt-")
+        default = spark._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        shared = not default.startswith("file:")
+        root = f"{default.rstrip('/')}/tmp/tremolo-{uuid.uuid4().hex}" if shared else tempfile.mkdtemp(prefix="tremolo-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -3,8 +3,8 @@
 Two monitors append to it. ``append_energy_log`` adds rows; ``merge_energy_batch`` adds
 only rows whose ``(device_id, seq)`` the table does not hold yet, so a batch delivered
 twice changes nothing. The table is partitioned by UTC day of ``ts``: a repeated row has
-the same ``ts`` as its original, so the key lookup only reads the days a batch touches
-(dynamic partition pruning), not the whole log.
+the same ``ts`` as its original, so the key lookup only reads the days from a batch's first
+to its last, not the whole log.
 """
 
 from __future__ import annotations
@@ -45,11 +45,17 @@ def append_energy_log(df: DataFrame, path: str) -> None:
     df.select(*LOG_COLUMNS).withColumn("day", utc_day("ts")).write.mode("append").partitionBy("day").parquet(path)
 
 
+def _same_days(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows from the first to the last day of ``rows``; other days' folders are not read."""
+    first, last = rows.agg(F.min("day"), F.max("day")).first()
+    return stored.where(F.col("day").between(F.lit(first), F.lit(last)))
+
+
 def merge_energy_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Insert the batch's unseen ``(device_id, seq)`` keys; existing keys stay unchanged."""
     rows = batch.select(*LOG_COLUMNS).dropDuplicates(["device_id", "seq"]).withColumn("day", utc_day("ts"))
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select("device_id", "seq", "day")
+        stored = _same_days(spark.read.parquet(path), rows).select("device_id", "seq", "day")
         rows = rows.join(stored, ["device_id", "seq", "day"], "left_anti")
     rows.write.mode("append").partitionBy("day").parquet(path)
 
@@ -57,22 +63,35 @@ def merge_energy_batch(spark: SparkSession, path: str, batch: DataFrame) -> None
 INGEST_KEY = ["source", "device_id", "entry", "day"]
 
 
+def _newest(log: DataFrame) -> DataFrame:
+    """The latest version of every logged value."""
+    latest = F.max_by(F.struct("ts", "value", "version"), "version").alias("latest")
+    return log.groupBy(*INGEST_KEY).agg(latest).select(*INGEST_KEY, "latest.*")
+
+
 def ingest_rows(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Append monitor rows ``device_id, ts, source, value, entry`` exactly once.
 
     ``entry`` identifies a row within its source and device (the reading's ``seq``, or the
-    board window's start). Rows whose key is already in the log are skipped, so the
-    committed log itself records progress: a rerun after a stop adds only what is missing.
+    board window's start). A key that the log holds with the same value is skipped, so the
+    committed log itself records progress and a rerun adds only what is missing. A value that
+    changed, such as a second that gained late events, is appended as the key's next version.
     """
-    fresh = rows.withColumn("day", utc_day("ts")).dropDuplicates(INGEST_KEY)
+    fresh = rows.withColumn("day", utc_day("ts")).dropDuplicates(INGEST_KEY).withColumn("version", F.lit(0))
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*INGEST_KEY)
-        fresh = fresh.join(stored, INGEST_KEY, "left_anti")
-    fresh.select("device_id", "ts", "source", "value", "entry", "day").write.mode("append").partitionBy("day").parquet(path)
+        old = _newest(_same_days(spark.read.parquet(path), fresh)).select(
+            *INGEST_KEY, F.col("value").alias("_value"), F.col("version").alias("_version")
+        )
+        fresh = fresh.join(old, INGEST_KEY, "left").where(
+            F.col("_version").isNull() | ~F.col("value").eqNullSafe(F.col("_value"))
+        ).withColumn("version", F.coalesce(F.col("_version") + 1, F.lit(0)))
+    fresh.select("device_id", "ts", "source", "value", "entry", "version", "day").write.mode("append").partitionBy(
+        "day"
+    ).parquet(path)
 
 
 def scan_ingested(spark: SparkSession, path: str) -> DataFrame:
-    """The ingested log's rows: ``device_id, ts, source, value``."""
+    """The ingested log's rows, the newest version of each: ``device_id, ts, source, value``."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], "device_id bigint, ts timestamp, source string, value double")
-    return spark.read.parquet(path).select("device_id", "ts", "source", "value")
+    return _newest(spark.read.parquet(path)).select("device_id", "ts", "source", "value")

@@ -4,7 +4,7 @@ A block starts at a line ``*** Sampled system activity (D) (Ems elapsed) ***`` w
 ``Www Mmm d HH:MM:SS yyyy +hhmm`` (day padded with a space) and E a decimal. Inside a
 block the lines ``CPU Power: N mW``, ``GPU Power: N mW``, ``ANE Power: N mW`` and
 ``Combined Power (CPU + GPU + ANE): N mW`` give the sample's power. A missing or cut-off
-line gives NULL; the combined figure is read as written.
+line or an impossible date gives NULL; the combined figure is read as written.
 
 Each log is split in one expression pass: ``split`` with a look-ahead on the block header
 keeps the text order, ``posexplode`` numbers blocks, and ``regexp_extract`` reads values.
@@ -41,7 +41,7 @@ def _number(text, pattern: str):
 
 def extract_samples(logs: DataFrame, id_cols: list[str]) -> DataFrame:
     """One row per block: ``id_cols, block_no, ts, elapsed_ms, cpu_mw, gpu_mw, ane_mw, combined_mw``."""
-    pieces = F.split(F.col("body"), r"(?=\*\*\* Sampled system activity \()")
+    pieces = F.split(F.col("body"), r"(?m)(?=^\*\*\* Sampled system activity \()")
     blocks = F.filter(pieces, lambda p: p.rlike("^" + HEADER))
     exploded = logs.select(*id_cols, F.posexplode(blocks).alias("_pos", "_text"))
     stamp = F.regexp_extract("_text", "^" + HEADER, 1)
@@ -49,7 +49,7 @@ def extract_samples(logs: DataFrame, id_cols: list[str]) -> DataFrame:
     return exploded.select(
         *id_cols,
         (F.col("_pos") + 1).cast("int").alias("block_no"),
-        F.to_timestamp(no_weekday, TIME_PATTERN).alias("ts"),
+        F.try_to_timestamp(no_weekday, F.lit(TIME_PATTERN)).alias("ts"),
         F.regexp_extract("_text", "^" + HEADER, 2).cast("double").alias("elapsed_ms"),
         *[_number(F.col("_text"), pat).alias(name) for name, pat in POWER_LINES.items()],
     )
