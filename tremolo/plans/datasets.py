@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tremolo.functions.arrays import repeat_steps, transform_examples
 from tremolo.operators import datasets as ds
 from tremolo.operators import features as feat
-from tremolo.plans.features import gearbox_feature_table, raw_window_features
+from tremolo.plans.features import gearbox_feature_table, stored_window_features
 from tremolo.schemas import FEATURE_COLS
 from tremolo.plans.store import reuse_or_build, table_paths
 
@@ -94,7 +94,7 @@ def feature_transform_hook(
 
 def train_fitted_standardize(spark: SparkSession, root: str) -> DataFrame:
     """Standardize with a scaler fitted on the training split only; every window keeps its split."""
-    raw = raw_window_features(spark, root)
+    raw = stored_window_features(spark, root)
     split = ds.assign_split(ds.seeded_shuffle(raw))
     scaler = feat.fit_scaler(split.where(F.col("split") == "train"))
     return feat.standardize(split, scaler).select(*ds.KEY, "split", *FEATURE_COLS, "label")

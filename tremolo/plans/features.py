@@ -31,14 +31,27 @@ def raw_window_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.raw_window_features(recordings(spark, root))
 
 
+def stored_window_features(spark: SparkSession, root: str) -> DataFrame:
+    """The unscaled features, stored once per version of the recordings.
+
+    A scaler is fitted on them and then applied to them; stored, both read a table of about 1/300 of
+    the recordings' rows instead of aggregating the recordings twice.
+    """
+    path = reuse_or_build(
+        spark, "window_features", table_paths(root, "vibration_rows"),
+        lambda p: raw_window_features(spark, root).write.parquet(p),
+    )
+    return spark.read.parquet(path)
+
+
 def feature_scaler(spark: SparkSession, root: str) -> DataFrame:
     """Mean, population deviation and count of each feature over all kept windows."""
-    return feat.scaler_table(feat.fit_scaler(raw_window_features(spark, root)))
+    return feat.scaler_table(feat.fit_scaler(stored_window_features(spark, root)))
 
 
 def standardized_features(spark: SparkSession, root: str) -> DataFrame:
     """Standardized features, scaler fitted on all windows (not yet stored)."""
-    raw = raw_window_features(spark, root)
+    raw = stored_window_features(spark, root)
     return feat.standardize(raw, feat.fit_scaler(raw))
 
 

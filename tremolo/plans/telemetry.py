@@ -77,9 +77,11 @@ def recent_energy_points(spark: SparkSession, root: str, n: int = tel.RECENT_POI
 
 
 def _log_values(log: DataFrame) -> DataFrame:
-    """Distinct log rows with the value split into a ``xylo`` and a ``mac`` column."""
-    once = tel.distinct_rows(log)
-    return once.select(
+    """Log rows with the value split into a ``xylo`` and a ``mac`` column.
+
+    Repeated rows stay: they cannot change a latest value, and dropping them would shuffle the log.
+    """
+    return log.select(
         "device_id", "ts", "seq",
         F.when(F.col("source") == tel.XYLO, F.col("value")).alias("xylo"),
         F.when(F.col("source") == tel.MAC, F.col("value")).alias("mac"),
@@ -220,8 +222,13 @@ def measure_baselines(requests: DataFrame, readings: DataFrame, n: int = tel.BAS
 
 
 def idle_baseline(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Measure every requested idle baseline and store the latest per device."""
-    measured = measure_baselines(read_table(spark, root, "baseline_requests"), read_table(spark, root, "host_power"))
+    """Measure every requested idle baseline and store the latest per device.
+
+    The measured rows are written first, so saving and returning them measures only once.
+    """
+    path = scratch_path(spark, "measured_baselines")
+    measure_baselines(read_table(spark, root, "baseline_requests"), read_table(spark, root, "host_power")).write.parquet(path)
+    measured = spark.read.parquet(path)
     store = store or scratch_path(spark, "baselines")
     save_baselines(spark, measured, store)
     return measured
