@@ -111,3 +111,22 @@ def draw_rows(df: DataFrame, n: int = DRAW_SIZE, seed: int = DRAW_SEED, key_cols
     return top.withColumn(
         "draw", F.row_number().over(Window.partitionBy(F.lit(1)).orderBy("_draw_hash", *key_cols)).cast("int")
     ).drop("_draw_hash")
+
+
+def split_leakage(splits: DataFrame) -> DataFrame:
+    """Per series: test windows, those directly beside a training window, and their shares.
+
+    Neighbours are found by joining on the window itself, so a long series spreads over all tasks.
+    """
+    beside = splits.where(F.col("split") == "train").select(
+        "state", "load", F.explode(F.array(F.col("window_id") - 1, F.col("window_id") + 1)).alias("window_id")
+    ).distinct().withColumn("_near", F.lit(1))
+    tests = splits.where(F.col("split") == "test").select("state", "load", "window_id")
+    per_series = tests.join(beside, ["state", "load", "window_id"], "left").groupBy("state", "load").agg(
+        F.count(F.lit(1)).alias("n_test"), F.count("_near").alias("n_near")
+    )
+    # One row per series: a table of fixed size.
+    overall = Window.partitionBy(F.lit(1))
+    return per_series.withColumn("share", F.col("n_near") / F.col("n_test")).withColumn(
+        "overall_share", F.sum("n_near").over(overall) / F.sum("n_test").over(overall)
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremolo.functions.time import utc_day
@@ -109,3 +109,27 @@ def power_during(runs: DataFrame, log: DataFrame) -> DataFrame:
         F.coalesce("n_xylo", F.lit(0)).alias("n_xylo"), "mean_xylo",
         F.coalesce("n_mac", F.lit(0)).alias("n_mac"), "mean_mac",
     )
+
+
+def comparison_report(requests: DataFrame, scores: DataFrame, ann_file: str) -> DataFrame:
+    """Per request, both networks' results over the test set, or an error for a side without a model.
+
+    ``requests`` has request_id and model_file; ``scores`` has model_file, n and correct for every
+    valid checkpoint. A side whose checkpoint is not among them reports why and has no counts.
+    """
+    ann = scores.where(F.col("model_file") == ann_file).agg(
+        F.max("n").alias("ann_n"), F.max("correct").alias("ann_correct")
+    )
+    snn = scores.select(
+        F.col("model_file").alias("_scored"), F.col("n").alias("snn_n"), F.col("correct").alias("snn_correct")
+    )
+    both = requests.join(snn, F.col("model_file") == F.col("_scored"), "left").crossJoin(F.broadcast(ann))
+
+    def side(name: str, file: Column) -> list[Column]:
+        failed = F.col(f"{name}_n").isNull()
+        return [
+            F.when(failed, "error").otherwise("success").alias(f"{name}_status"), F.col(f"{name}_n"), F.col(f"{name}_correct"),
+            F.when(failed, F.concat(F.lit("Error: no valid checkpoint named "), F.coalesce(file, F.lit("(none)")))).alias(f"{name}_message"),
+        ]
+
+    return both.select("request_id", "model_file", *side("ann", F.lit(ann_file)), *side("snn", F.col("model_file")))

@@ -98,3 +98,8 @@ def train_fitted_standardize(spark: SparkSession, root: str) -> DataFrame:
     split = ds.assign_split(ds.seeded_shuffle(raw))
     scaler = feat.fit_scaler(split.where(F.col("split") == "train"))
     return feat.standardize(split, scaler).select(*ds.KEY, "split", *FEATURE_COLS, "label")
+
+
+def series_split_leakage(spark: SparkSession, root: str) -> DataFrame:
+    """How many test windows lie directly beside a training window of their series."""
+    return ds.split_leakage(example_splits(spark, root))

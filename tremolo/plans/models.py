@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tremolo.operators import datasets as ds
 from tremolo.operators import models as mdl
 from tremolo.operators import scoring as sc
+from tremolo.operators.runs import comparison_report
 from tremolo.plans.datasets import example_splits, test_examples
 from tremolo.plans.store import reuse_or_build, table_paths
 from tremolo.sources.tables import read_table
@@ -262,3 +263,9 @@ def checkpoint_layer_summary(spark: SparkSession, root: str) -> DataFrame:
         (F.col("_in") + 1).cast("int").alias("n_in"), (F.col("_out") + 1).cast("int").alias("n_out"),
         "n_weights", "mean_weight", "max_abs_weight", "zero_share",
     )
+
+
+def request_comparison_report(spark: SparkSession, root: str) -> DataFrame:
+    """For every request, both networks over the whole test set; a model that fails gives an error text."""
+    requests = model_request_resolution(spark, root).select("request_id", "model_file")
+    return comparison_report(requests, checkpoint_sweep_accuracy(spark, root), mdl.ANN_FILE)
