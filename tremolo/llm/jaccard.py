@@ -149,15 +149,23 @@ def _meeting(open_: DataFrame, maps: DataFrame, every: bool) -> DataFrame:
     ``open_`` has shingle, id, band and group. All holders of a shingle in one band of sizes meet each
     other and those of the band below, in tiles of about TILE_ROWS; pairs are formed inside a task and
     leave it only within the bound. With ``every``, all such pairs do, otherwise one for each document.
+
+    A passage that the same documents quote has many shingles with the same holders; they meet at one
+    of them. Holders that all belong to one group do not meet. So few bit maps have to be moved.
     """
-    blocks = open_.groupBy("shingle", "band").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles")).withColumnsRenamed(
-        {"shingle": "of_shingle", "band": "of_band"}
-    )
+    sent = open_.withColumn("to", F.explode(F.array("band", F.col("band") + 1)))
+    blocks = sent.groupBy("shingle", "to").agg(
+        F.ceil(F.count_if(F.col("band") == F.col("to")) / TILE_ROWS).alias("tiles"),
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("id")).alias("one"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("two"),
+    ).where("tiles > 0 and low <> high").groupBy(F.col("to").alias("of_band"), "holders", "one", "two").agg(
+        F.min("shingle").alias("of_shingle"), F.max("tiles").alias("tiles")
+    ).select("of_shingle", "of_band", "tiles")
     home = F.pmod(F.xxhash64("id"), "tiles")
-    sent = open_.withColumn("to", F.explode(F.array("band", F.col("band") + 1))).join(
-        blocks, (F.col("shingle") == F.col("of_shingle")) & (F.col("to") == F.col("of_band"))
-    ).select("shingle", "to", "id", "group", (F.col("to") > F.col("band")).alias("below"), home.alias("home"),
-             F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("tile"))
+    sent = sent.join(blocks, (F.col("shingle") == F.col("of_shingle")) & (F.col("to") == F.col("of_band"))).select(
+        "shingle", "to", "id", "group", (F.col("to") > F.col("band")).alias("below"), home.alias("home"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("tile"),
+    )
     sent = sent.where("below or tile >= home").withColumn("role", F.when(F.col("below") | (F.col("tile") > F.col("home")), 1).otherwise(0))
     met = sent.withColumnRenamed("id", "doc").join(maps, F.col("doc") == F.col("id")).select(
         "shingle", "to", "tile", "role", "doc", "group", "size", "bitmap"
