@@ -12,6 +12,7 @@ import pandas as pd
 TABLES = (
     "vibration_rows", "board_power", "host_power", "energy_log", "sensor_feed", "power_logs",
     "checkpoints", "model_requests", "inference_runs", "baseline_requests",
+    "metered_power", "metered_runs",
 )
 
 

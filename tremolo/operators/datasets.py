@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremolo.functions.arrays import float_vector, one_hot, scale_to_int
+from tremolo.functions.arrays import float_vector, one_hot, repeat_steps, scale_to_int
 from tremolo.operators.positions import hashed_rank
 from tremolo.schemas import FEATURE_COLS
 
@@ -130,3 +130,11 @@ def split_leakage(splits: DataFrame) -> DataFrame:
     return per_series.withColumn("share", F.col("n_near") / F.col("n_test")).withColumn(
         "overall_share", F.sum("n_near").over(overall) / F.sum("n_test").over(overall)
     )
+
+
+def conv_inputs(examples: DataFrame, steps: int = TIMESTEPS) -> DataFrame:
+    """The feature vector with a channel axis (1 x features), and that repeated (steps x 1 x features)."""
+    sample = F.array("features")
+    return examples.select(
+        *KEY, "split", sample.alias("sample"), repeat_steps(sample, steps).alias("spike_sample"), "target"
+    )

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremolo.functions.moments import STAT_NAMES, feature_columns, window_moments
 from tremolo.functions.names import file_name, is_recording, recording_load, recording_state
+from tremolo.operators.joins import materialize
 from tremolo.operators.positions import BLOCK_ROWS, sequence_positions
 from tremolo.schemas import FEATURE_COLS
 
@@ -200,3 +201,53 @@ def union_recordings(*frames: DataFrame) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
     return out
+
+
+def recording_copies(rows: DataFrame) -> DataFrame:
+    """Per recording file: rows, how many files hold the same readings, and the first of them to land.
+
+    A file's content is a 128-bit digest that does not depend on the order of its rows, so no file
+    is gathered anywhere: row hashes are combined before the shuffle.
+    """
+    # Hashing skips NULL, so which channels are missing is hashed too.
+    missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in ALL_CHANNELS])
+    content = [F.bit_xor(F.xxhash64(F.lit(seed), "row_in_file", missing, *ALL_CHANNELS)).alias(f"content{seed}") for seed in (1, 2)]
+    files = rows.groupBy("file_path").agg(F.count("*").alias("n_rows"), F.min("file_modified").alias("landed"), *content)
+    same = ["n_rows", "content1", "content2"]
+    groups = files.groupBy(*same).agg(
+        F.count("*").alias("copies"), F.min(F.struct("landed", "file_path"))["file_path"].alias("original")
+    )
+    return files.join(groups, same).select("file_path", "n_rows", "copies", "original")
+
+
+def distribution_distance(recorded: DataFrame, live: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column, the largest difference between the two tables' shares of values at or below any x.
+
+    Equal values are counted first. The distinct ones are then sorted over all tasks, and each
+    task's running counts start from the sums of the tasks before it.
+    """
+    sides = ("recorded", "live")
+    values = None
+    for side, table in zip(sides, (recorded, live)):
+        part = table.select(*cols).unpivot([], list(cols), "name", "x").where(F.col("x").isNotNull()).groupBy("name", "x").agg(
+            *[(F.count("*") if s == side else F.lit(0).cast("long")).alias(s) for s in sides]
+        )
+        values = part if values is None else values.unionByName(part)
+    counted = values.groupBy("name", "x").agg(*[F.sum(s).alias(s) for s in sides])
+    ranged = materialize(counted.repartitionByRange("name", "x").withColumn("part", F.spark_partition_id()))
+    before = Window.partitionBy("name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("name", "part").agg(*[F.sum(s).alias(f"{s}_part") for s in sides]).select(
+        "name", "part",
+        *[F.coalesce(F.sum(f"{s}_part").over(before), F.lit(0)).alias(f"{s}_before") for s in sides],
+        *[F.sum(f"{s}_part").over(Window.partitionBy("name")).alias(f"n_{s}") for s in sides],
+    )
+    so_far = Window.partitionBy("name", "part").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shares = ranged.select("name", "part", *[F.sum(s).over(so_far).alias(s) for s in sides]).join(parts, ["name", "part"])
+    share = {s: F.try_divide(F.col(s) + F.col(f"{s}_before"), f"n_{s}") for s in sides}
+    found = shares.groupBy("name").agg(
+        *[F.max(f"n_{s}").alias(f"n_{s}") for s in sides], F.max(F.abs(share["recorded"] - share["live"])).alias("distance")
+    )
+    names = recorded.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols, 1)], "feature int, name string")
+    return names.join(found, "name", "left").select(
+        "feature", *[F.coalesce(f"n_{s}", F.lit(0)).cast("long").alias(f"n_{s}") for s in sides], "distance"
+    )

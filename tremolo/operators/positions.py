@@ -4,10 +4,10 @@ A ``row_number()`` over a window partitioned by a long series sends the whole se
 to one task, and one series can hold a large share of all rows. Instead rows are cut
 into bounded blocks that follow the group's order: each block's rows are counted
 (a small table, built with map-side partial aggregation), a running sum over the
-blocks gives each block's first position, and those offsets are joined back. When
-every block's integer order column is gap-free, positions are plain arithmetic and the
-rows are never shuffled; otherwise a ``row_number()`` bounded by the block size runs
-within each block (the small block table, already stored, tells which case holds).
+blocks gives each block's first position, and those offsets are joined back. Where a
+block's integer order column is gap-free, positions are plain arithmetic and its rows
+are not shuffled; only the rows of blocks with gaps go through a ``row_number()``, which
+the block size bounds.
 """
 
 from __future__ import annotations
@@ -60,15 +60,15 @@ def sequence_positions(
         F.sum("_n").over(by_group).alias(total_col),
     )
     stats = materialize(stats)
-    all_dense = stats.where(~F.col("_dense")).limit(1).count() == 0
-    joined = keyed.join(size_checked(stats), keys)
-    if all_dense:
-        # Every block is gap-free: positions are arithmetic, with no shuffle of the rows.
-        positioned = joined.withColumn(pos_col, F.col("_off") + F.col(dense_col) - F.col("_lo"))
-    else:
-        in_block = Window.partitionBy(*keys).orderBy(*order_cols)
-        positioned = joined.withColumn(pos_col, F.col("_off") + F.row_number().over(in_block) - 1)
-    return positioned.drop(*block_names, "_lo", "_dense", "_off")
+    helpers = [*block_names, "_lo", "_dense", "_off"]
+    dense = keyed.join(size_checked(stats.where("_dense")), keys)
+    positioned = dense.withColumn(pos_col, F.col("_off") + F.col(dense_col) - F.col("_lo")).drop(*helpers)
+    gaps = stats.where("not _dense")
+    if gaps.isEmpty():
+        return positioned
+    in_block = Window.partitionBy(*keys).orderBy(*order_cols)
+    counted = keyed.join(size_checked(gaps), keys).withColumn(pos_col, F.col("_off") + F.row_number().over(in_block) - 1)
+    return positioned.unionByName(counted.drop(*helpers))
 
 
 #: Hex characters of the hash used as rank buckets: at most 16**4 offset rows.

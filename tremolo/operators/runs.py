@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremolo.functions.time import utc_day
+from tremolo.operators.asof import asof_latest
+from tremolo.operators.joins import checked_broadcast
+from tremolo.operators.telemetry import SOURCES
 
 #: Prefix of an output that reports a failed model instead of a class.
 ERROR_PREFIX = "Error:"
@@ -133,3 +136,48 @@ def comparison_report(requests: DataFrame, scores: DataFrame, ann_file: str) ->
         ]
 
     return both.select("request_id", "model_file", *side("ann", F.lit(ann_file)), *side("snn", F.col("model_file")))
+
+
+def energy_during(runs: DataFrame, log: DataFrame) -> DataFrame:
+    """Energy of each run per source, and the mean of the values logged meanwhile.
+
+    Both networks start together, so a run covers the longer of its two times before ``ts``. A
+    device's power is known at each whole second from its first to its last reading: the latest value
+    so far, 0 before the first, held for one second. Runs are expanded into the seconds they touch,
+    and those alone are looked up. Energy is NULL for a run outside the device's readings.
+    """
+    second = 1_000_000
+    took = F.greatest(F.coalesce("ann_time", F.lit(0.0)), F.coalesce("snn_time", F.lit(0.0)))
+    spans = distinct_runs(runs).select(
+        "run_id", "device_id", took.alias("seconds"), F.unix_micros("ts").alias("end_us"),
+        (F.unix_micros("ts") - F.round(took * second).cast("long")).alias("start_us"),
+    )
+    logged_us = F.unix_micros("ts")
+    metered = log.groupBy("device_id").agg(
+        F.floor(F.min(logged_us) / second).alias("lo"), F.floor(F.max(logged_us) / second).alias("hi")
+    )
+    touched = spans.join(checked_broadcast(metered), "device_id").select(
+        "run_id", "device_id", "start_us", "end_us",
+        F.greatest(F.floor(F.col("start_us") / second), "lo").alias("first"),
+        F.least(F.floor((F.col("end_us") - 1) / second), "hi").alias("last"),
+    ).where("start_us < end_us and first <= last")
+    ticks = touched.select("run_id", "device_id", "start_us", "end_us", F.explode(F.sequence("first", "last")).alias("second"))
+
+    by_source = log.select("device_id", "ts", "seq", *[F.when(F.col("source") == s, F.col("value")).alias(s) for s in SOURCES])
+    known = asof_latest(
+        ticks.withColumn("tick", F.timestamp_seconds("second")), by_source, ["device_id"], "tick", "ts", ["seq"], SOURCES
+    )
+    within = F.least("end_us", (F.col("second") + 1) * second) - F.greatest("start_us", F.col("second") * second)
+    energy = known.groupBy("run_id").agg(
+        *[F.sum(F.coalesce(s, F.lit(0.0)) * within / second).alias(f"{s}_energy") for s in SOURCES]
+    )
+    readings = log.where(F.col("value").isNotNull()).select(
+        "device_id", "seq", "source", "value", logged_us.alias("us"), F.floor(logged_us / second).alias("second")
+    )
+    meanwhile = ticks.join(readings, ["device_id", "second"]).where("us >= start_us and us < end_us")
+    means = meanwhile.dropDuplicates(["run_id", "seq"]).groupBy("run_id").agg(
+        *[F.avg(F.when(F.col("source") == s, F.col("value"))).alias(f"mean_{s}") for s in SOURCES]
+    )
+    return spans.join(energy, "run_id", "left").join(means, "run_id", "left").select(
+        "run_id", "device_id", "seconds", *[f"{s}_energy" for s in SOURCES], *[f"mean_{s}" for s in SOURCES]
+    )

@@ -103,3 +103,8 @@ def train_fitted_standardize(spark: SparkSession, root: str) -> DataFrame:
 def series_split_leakage(spark: SparkSession, root: str) -> DataFrame:
     """How many test windows lie directly beside a training window of their series."""
     return ds.split_leakage(example_splits(spark, root))
+
+
+def conv_input_tensors(spark: SparkSession, root: str, steps: int = ds.TIMESTEPS) -> DataFrame:
+    """Every example as input of a one-dimensional convolution: one channel, plain and over time steps."""
+    return ds.conv_inputs(example_splits(spark, root), steps)

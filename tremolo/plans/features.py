@@ -93,3 +93,6 @@ def channel_wide_form(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def recording_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Per recording file, how many files hold the same readings and which of them landed first."""
+    return feat.recording_copies(read_table(spark, root, "vibration_rows"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremolo.operators import runs as rn
 from tremolo.plans.models import model_request_resolution
@@ -28,8 +29,10 @@ def run_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate run-time quantiles of both sides per requested checkpoint file."""
     resolved = model_request_resolution(spark, root).select("request_id", "model_file")
     runs = rn.distinct_runs(read_table(spark, root, "inference_runs"))
-    with_file = runs.join(resolved, "request_id", "left")
-    return rn.latency_quantiles(with_file)
+    # Runs without a request have no file; joined, they would all meet in one task.
+    without = runs.where(F.col("request_id").isNull()).withColumn("model_file", F.lit(None).cast("string"))
+    with_file = runs.where(F.col("request_id").isNotNull()).join(resolved, "request_id", "left")
+    return rn.latency_quantiles(with_file.unionByName(without))
 
 
 def run_power_during(spark: SparkSession, root: str) -> DataFrame:
@@ -37,3 +40,8 @@ def run_power_during(spark: SparkSession, root: str) -> DataFrame:
     from tremolo.plans.telemetry import energy_log
 
     return rn.power_during(read_table(spark, root, "inference_runs"), energy_log(spark, root))
+
+
+def run_energy_integral(spark: SparkSession, root: str) -> DataFrame:
+    """Board and host energy of each metered comparison run, beside the mean of the logged values."""
+    return rn.energy_during(read_table(spark, root, "metered_runs"), read_table(spark, root, "metered_power"))

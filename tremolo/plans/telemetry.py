@@ -9,8 +9,11 @@ from tremolo.operators import telemetry as tel
 from tremolo.operators.asof import asof_latest
 from tremolo.functions.moments import feature_columns, window_moments
 from tremolo.functions.time import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_floor
-from tremolo.operators.features import FEATURE_CHANNELS, count_windows
+from tremolo.operators.features import FEATURE_CHANNELS, count_windows, distribution_distance
+from tremolo.operators.joins import materialize, size_checked
 from tremolo.operators.positions import BLOCK_ROWS, sequence_positions
+from tremolo.plans.features import stored_window_features
+from tremolo.schemas import FEATURE_COLS
 from tremolo.session import scratch_path
 from tremolo.sources.baselines import load_baselines, save_baselines
 from tremolo.sources.energy_log import scan_energy_log
@@ -143,10 +146,11 @@ def timeline_segments(log: DataFrame) -> DataFrame:
     """The per-second timeline of a log, expanded from value segments (see ``energy_timeline``)."""
     spark = log.sparkSession
     hour = F.lit(SECONDS_PER_HOUR)
-    span = log.groupBy("device_id").agg(
+    span = materialize(log.groupBy("device_id").agg(
         F.floor(F.min(F.unix_micros("ts")) / 1_000_000).alias("lo"),
         F.floor(F.max(F.unix_micros("ts")) / 1_000_000).alias("hi"),
-    )
+    ))
+    ends = size_checked(span.select("device_id", "hi"))
     hours = span.select(
         "device_id", "lo", "hi",
         F.explode(F.sequence(F.floor(F.col("lo") / hour) * hour, F.floor(F.col("hi") / hour) * hour, hour)).alias("_h"),
@@ -156,7 +160,7 @@ def timeline_segments(log: DataFrame) -> DataFrame:
     applies = F.ceil(F.unix_micros("ts") / 1_000_000)
     changes = (
         values.select("device_id", applies.alias("start"))
-        .join(span.select("device_id", "hi"), "device_id")
+        .join(ends, "device_id")
         .where(F.col("start") <= F.col("hi"))
         .select("device_id", "start")
     )
@@ -164,10 +168,12 @@ def timeline_segments(log: DataFrame) -> DataFrame:
     valued = asof_latest(starts, values, ["device_id"], "tick", "ts", ["seq"], ["xylo", "mac"])
     in_hour = Window.partitionBy("device_id", F.floor(F.col("start") / hour)).orderBy("start")
     hour_end = F.floor(F.col("start") / hour) * hour + hour - 1
-    segments = valued.join(span.select("device_id", "hi"), "device_id").withColumn(
+    segments = valued.join(ends, "device_id").withColumn(
         "stop", F.least(F.coalesce(F.lead("start").over(in_hour) - 1, hour_end), hour_end, F.col("hi"))
     )
-    expanded = segments.repartition(spark.sparkContext.defaultParallelism, "device_id", "start").select(
+    # A segment grows by up to 3,600 times below, which adaptive merging of partitions cannot foresee.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    expanded = segments.repartition(partitions, "device_id", "start").select(
         "device_id",
         F.explode(F.sequence(F.col("start"), F.col("stop"))).alias("_s"),
         F.coalesce("xylo", F.lit(0.0)).alias("xylo"),
@@ -270,6 +276,11 @@ def sensor_window_features(spark: SparkSession, root: str, size: int = 300) -> D
     return wide.select("device_id", "window_id", "first_seq", "last_seq", *feature_columns(FEATURE_CHANNELS, start=1))
 
 
+def live_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feature's distribution over the live feeds lies from that over the recordings."""
+    return distribution_distance(stored_window_features(spark, root), sensor_window_features(spark, root), FEATURE_COLS[1:])
+
+
 def energy_log_ingest(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Append both monitors' rows to one durable energy log, exactly once, and read it back.
 

@@ -51,6 +51,10 @@ INFERENCE_RUNS = _schema(
     ("ts", TimestampType()), ("ann_output", StringType()), ("ann_time", DoubleType()),
     ("snn_output", StringType()), ("snn_time", DoubleType()),
 )
+METERED_RUNS = _schema(
+    ("run_id", LongType()), ("device_id", LongType()), ("ts", TimestampType()),
+    ("ann_time", DoubleType()), ("snn_time", DoubleType()),
+)
 BASELINE_REQUESTS = _schema(
     ("baseline_id", LongType()), ("device_id", LongType()), ("requested_at", TimestampType()),
 )
@@ -66,6 +70,8 @@ TABLES = {
     "model_requests": MODEL_REQUESTS,
     "inference_runs": INFERENCE_RUNS,
     "baseline_requests": BASELINE_REQUESTS,
+    "metered_power": ENERGY_LOG,
+    "metered_runs": METERED_RUNS,
 }
 
 #: One raw recording CSV: a header naming the four channels, then one line per sample.
