@@ -12,6 +12,7 @@ from tremolo.operators.features import distribution_distance, recording_copies
 from tremolo.operators.positions import sequence_positions
 from tremolo.operators.runs import energy_during
 from tremolo.schemas import ENERGY_LOG, METERED_RUNS, VIBRATION_ROWS
+from tremolo.sources.recordings import scan_mixed_recordings
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -75,3 +76,15 @@ def test_convolution_inputs_have_a_channel_axis(spark):
     schema = "state string, load int, window_id long, split string, features array<float>, target array<long>"
     row = conv_inputs(spark.createDataFrame([("h", 0, 1, "val", [1.0, None], [1, 0])], schema), steps=3).first()
     assert row["sample"] == [[1.0, None]] and row["spike_sample"] == [[[1.0, None]]] * 3 and row["split"] == "val"
+
+
+def test_files_with_other_columns_are_read_by_name(spark, tmp_path):
+    (tmp_path / "h30hz10.csv").write_text("a1,a2,a3,a4\n1,2,3,4\n,6,7,8\n")
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "b30hz0.txt").write_text("a3,a2,a1\n3,2,1\n7,,5\n")
+    (tmp_path / "notes.txt").write_text("not a recording\n")
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in scan_mixed_recordings(spark, str(tmp_path)).collect()}
+    assert found == {
+        ("h30hz10.csv", "h", 10, 0): (1.0, 2.0, 3.0, 4.0), ("h30hz10.csv", "h", 10, 1): (None, 6.0, 7.0, 8.0),
+        ("sub/b30hz0.txt", "b", 0, 0): (1.0, 2.0, 3.0, None), ("sub/b30hz0.txt", "b", 0, 1): (5.0, None, 7.0, None),
+    }

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tremolo.operators import features as feat
+from tremolo.operators.joins import materialize
 from tremolo.schemas import FEATURE_COLS
+from tremolo.session import scratch_path
 from tremolo.plans.store import reuse_or_build, table_paths
 from tremolo.sources.features import write_features
+from tremolo.sources.recordings import scan_mixed_recordings
 from tremolo.sources.tables import read_table
 
 
@@ -96,3 +99,16 @@ def channel_wide_form(spark: SparkSession, root: str) -> DataFrame:
 def recording_copies(spark: SparkSession, root: str) -> DataFrame:
     """Per recording file, how many files hold the same readings and which of them landed first."""
     return feat.recording_copies(read_table(spark, root, "vibration_rows"))
+
+
+def recording_folder_features(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The standardized, labelled feature table of a folder of recording CSVs.
+
+    Files of three- and four-channel loggers may lie side by side. The table is written to ``path``,
+    replacing any earlier one, and read back.
+    """
+    rows = scan_mixed_recordings(spark, folder).withColumnRenamed("sample_index", "row_in_file")
+    raw = materialize(feat.raw_window_features(rows))
+    path = path or scratch_path(spark, "folder_features")
+    write_features(feat.standardize(raw, feat.fit_scaler(raw)), path)
+    return spark.read.parquet(path).select("state", "load", "window_id", *FEATURE_COLS, "label")
