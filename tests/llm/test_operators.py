@@ -125,6 +125,12 @@ def test_line_dedup_deletes_from_the_later_document(documents):
     assert got[1]["text"] == rows[0][1] and got[2]["n_removed"] == 3 and got[6]["n_removed"] == 0
 
 
+def test_line_dedup_finds_passages_in_any_order_and_number(documents):
+    a, b, c = (prose(i, 12) for i in range(3))
+    rows = [(1, "\n".join([a, "x", b, "y", c])), (2, "\n".join([c, "new", b, a, "own", b, b]))]
+    assert by_id(line_dedup.delete_repeated_lines(documents(rows)))[2]["text"] == "new\nown"
+
+
 def test_apportionment_is_by_highest_quotients():
     rng = random.Random(2)
     for _ in range(100):

@@ -1,9 +1,10 @@
 """Line deduplication by pairwise alignment.
 
 Documents that share a distinctive line are found through line hashes. A later document is aligned
-by patience diff with the earliest document that holds each of its shared lines, and aligned blocks
-that are long enough are deleted from the later one. So a passage, or a whole copy, stays where it
-first occurs, and a line held by a third of all documents costs one pair for each of them.
+by patience diff with the earliest document that holds each of its shared lines, and common blocks
+that are long enough are deleted from the later one, also those in another order or repeated. So a
+passage, or a whole copy, stays where it first occurs, and a line held by a third of all documents
+costs one pair for each of them.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
+from functools import cached_property
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,9 @@ RARE_LINE = 40
 MIN_BLOCK = 40
 TILE_ROWS = 4096
 
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
 
 def patience(one: Sequence[int], two: Sequence[int]) -> list[tuple[int, int]]:
     """Aligned positions of equal lines, ascending in both.
@@ -82,17 +88,55 @@ def _ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def common_blocks(one: Sequence[int], two: Sequence[int], sizes: Sequence[int]) -> list[int]:
-    """Lines of ``two`` in aligned blocks of at least MIN_BLOCK characters; ``sizes`` are of ``two``."""
-    out, block, last = [], [], None
-    for i, j in [*patience(one, two), (-1, -1)]:
-        if last != (i - 1, j - 1) and block:
-            if sum(sizes[k] for k in block) >= MIN_BLOCK:
-                out += block
-            block = []
-        block.append(j)
-        last = i, j
-    return out
+def runs(lines: Sequence[int], sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, stop) of the shortest runs of MIN_BLOCK characters from each line on and up to each line.
+
+    Together they cover every line of every longer block, so a block is common to two documents
+    exactly where its runs are.
+    """
+    ends = np.concatenate([[0], np.cumsum(np.asarray(sizes, np.int64))]).astype(np.int64)
+    n = len(ends) - 1
+    stops = np.searchsorted(ends, ends[:-1] + MIN_BLOCK)
+    starts = np.searchsorted(ends, ends[1:] - MIN_BLOCK, "right") - 1
+    ahead, back = np.flatnonzero(stops <= n), np.flatnonzero(starts >= 0)
+    starts, stops = np.concatenate([ahead, starts[back]]), np.concatenate([stops[ahead], back + 1])
+    # Polynomial hashes modulo 2^64 of the line hashes; a run of one line has that line's hash.
+    powers, inverses = (np.cumprod(np.array([1] + [x] * n, np.uint64)) for x in (_BASE, _INVERSE))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(np.asarray(lines, np.int64).view(np.uint64) * powers[:n], out=sums[1:])
+    return ((sums[stops] - sums[starts]) * inverses[starts]).view(np.int64), starts, stops
+
+
+class Earlier:
+    """A document that later ones are aligned with."""
+
+    def __init__(self, lines: Sequence[int], sizes: Sequence[int]):
+        self.lines, self.sizes, self.held = lines, sizes, set(lines)
+
+    @cached_property
+    def runs(self) -> np.ndarray:
+        return np.unique(runs(self.lines, self.sizes)[0])
+
+    def common_blocks(self, later: Sequence[int], sizes: Sequence[int]) -> list[int]:
+        """Lines of ``later`` in blocks of at least MIN_BLOCK characters that this document has.
+
+        An alignment keeps one order and uses each line once. Where it leaves lines that this document
+        has, passages in another order, or repeated ones, are found by their runs.
+        """
+        out, block, last = set(), [], None
+        for i, j in [*patience(self.lines, later), (-1, -1)]:
+            if last != (i - 1, j - 1) and block:
+                if sum(sizes[k] for k in block) >= MIN_BLOCK:
+                    out.update(block)
+                block = []
+            block.append(j)
+            last = i, j
+        if any(x in self.held for j, x in enumerate(later) if j not in out):
+            hashes, starts, stops = runs(later, sizes)
+            known = np.isin(hashes, self.runs)
+            for start, stop in zip(starts[known].tolist(), stops[known].tolist()):
+                out.update(range(start, stop))
+        return sorted(out)
 
 
 def _repeated(docs: DataFrame) -> DataFrame:
@@ -119,9 +163,9 @@ def _repeated(docs: DataFrame) -> DataFrame:
             found = []
             for role, doc, lines, sizes in zip(*(c.to_pylist() for c in batch.columns[2:])):
                 if role == 0:
-                    earlier = lines
+                    earlier = Earlier(lines, sizes)
                 else:
-                    found += [(doc, k) for k in common_blocks(earlier, lines, sizes)]
+                    found += [(doc, k) for k in earlier.common_blocks(lines, sizes)]
             yield arrow_batch(["id", "line"], ["long", "int"], zip(*found) if found else [[], []])
 
     deleted = tiles(pairs, texts, TILE_ROWS).mapInArrow(align, "id long, line int")
