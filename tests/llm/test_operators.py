@@ -131,6 +131,23 @@ def test_line_dedup_finds_passages_in_any_order_and_number(documents):
     assert by_id(line_dedup.delete_repeated_lines(documents(rows)))[2]["text"] == "new\nown"
 
 
+def test_line_dedup_equals_brute_force_on_short_lines(documents):
+    rng = random.Random(8)
+    verse = [prose(i, 2) for i in range(40)]
+    cuts = [[rng.randrange(36) for _ in range(4)] for _ in range(40)]
+    rows = [(i, "\n".join(x for k in starts for x in verse[k : k + rng.randrange(1, 5)])) for i, starts in enumerate(cuts)]
+    blocks, wanted = set(), {}
+    for doc, text in rows:
+        lines = text.split("\n")
+        own = {(i, j): tuple(lines[i:j]) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1)
+               if sum(map(len, lines[i:j])) >= line_dedup.MIN_BLOCK}
+        gone = {k for (i, j), block in own.items() if block in blocks for k in range(i, j)}
+        wanted[doc] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+        blocks.update(own.values())
+    got = by_id(line_dedup.delete_repeated_lines(documents(rows)))
+    assert {d: r["text"] for d, r in got.items()} == wanted and sum(r["n_removed"] for r in got.values()) > 40
+
+
 def test_apportionment_is_by_highest_quotients():
     rng = random.Random(2)
     for _ in range(100):

@@ -1,10 +1,10 @@
 """Line deduplication by pairwise alignment.
 
-Documents that share a distinctive line are found through line hashes. A later document is aligned
-by patience diff with the earliest document that holds each of its shared lines, and common blocks
-that are long enough are deleted from the later one, also those in another order or repeated. So a
-passage, or a whole copy, stays where it first occurs, and a line held by a third of all documents
-costs one pair for each of them.
+Documents that share a long line, or a run of short ones of that length, are found through hashes. A
+later document is aligned by patience diff with the earliest document that holds each of its shared
+runs, and common blocks that are long enough are deleted from the later one, also those in another
+order or repeated. So a passage, or a whole copy, stays where it first occurs, and a line held by a
+third of all documents costs one pair for each of them.
 """
 
 from __future__ import annotations
@@ -22,9 +22,7 @@ from pyspark.sql import functions as F
 from tremolo.llm.common import arrow_batch, read_documents, stored, tiles
 from tremolo.session import ship_package
 
-#: Characters of a line that is rare enough to tell documents apart; shorter ones recur by chance.
-RARE_LINE = 40
-#: Characters of an aligned block that is deleted.
+#: Characters of a common block that is deleted; shorter ones recur by chance.
 MIN_BLOCK = 40
 TILE_ROWS = 4096
 
@@ -142,19 +140,23 @@ class Earlier:
 def _repeated(docs: DataFrame) -> DataFrame:
     """(id, gone): the lines to delete from each document that has any, numbered from 0."""
     lines = F.split(F.col("text").cast("string"), "\n", -1)
-    texts = stored(
-        docs.where("doc_id is not null and text is not null").select(
-            F.col("doc_id").cast("long").alias("id"),
-            F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
-            F.transform(lines, lambda x: F.char_length(F.trim(x))).alias("sizes"),
-        ).dropDuplicates(["id"]), "line_hashes",
-    )
-    rare = texts.select("id", F.explode(F.array_distinct(F.transform(
-        F.filter(F.arrays_zip("lines", "sizes"), lambda x: x["sizes"] >= RARE_LINE), lambda x: x["lines"]
-    ))).alias("line"))
-    shared = rare.groupBy("line").agg(F.min("id").alias("a"), F.count("*").alias("holders")).where("holders > 1")
+    texts = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long").alias("id"),
+        F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
+        F.transform(lines, lambda x: F.char_length(F.trim(x))).alias("sizes"),
+    ).dropDuplicates(["id"])
+
+    def add_runs(batches):
+        for batch in batches:
+            found = [np.unique(runs(*x)[0]) for x in zip(*(batch.column(i).to_pylist() for i in (1, 2)))]
+            yield arrow_batch(["id", "lines", "sizes", "runs"], ["long", "array<long>", "array<int>", "array<long>"],
+                              [*batch.columns, found])
+
+    texts = stored(texts.mapInArrow(add_runs, "id long, lines array<long>, sizes array<int>, runs array<long>"), "line_hashes")
+    held = texts.select("id", F.explode("runs").alias("run"))
+    shared = held.groupBy("run").agg(F.min("id").alias("a"), F.count("*").alias("holders")).where("holders > 1")
     pairs = stored(
-        rare.join(shared, "line").where("id <> a").select("a", F.col("id").alias("b")).distinct(), "line_pairs"
+        held.join(shared, "run").where("id <> a").select("a", F.col("id").alias("b")).distinct(), "line_pairs"
     )
 
     def align(batches):
@@ -168,7 +170,7 @@ def _repeated(docs: DataFrame) -> DataFrame:
                     found += [(doc, k) for k in earlier.common_blocks(lines, sizes)]
             yield arrow_batch(["id", "line"], ["long", "int"], zip(*found) if found else [[], []])
 
-    deleted = tiles(pairs, texts, TILE_ROWS).mapInArrow(align, "id long, line int")
+    deleted = tiles(pairs, texts.drop("runs"), TILE_ROWS).mapInArrow(align, "id long, line int")
     return deleted.groupBy("id").agg(F.collect_set("line").alias("gone"))
 
 
