@@ -10,6 +10,7 @@ goes on. Pieces then take their places by number within their length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import Counter
@@ -30,32 +31,39 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 NUMBERED_ROWS = 50_000
 
 
-def load_encoding(vocabulary: bytes):
-    """A tokenizer from the contents of a rank file: base64 token and rank on each line."""
+def added_tokens(vocabulary: str) -> dict[str, int]:
+    """Tokens that stand for a whole string, from the tokenizer's JSON file beside the rank file."""
+    with open(os.path.splitext(vocabulary)[0] + ".json", encoding="utf-8") as f:
+        return {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+
+
+def load_encoding(vocabulary: bytes, added: dict[str, int]):
+    """A tokenizer from the contents of a rank file (base64 token and rank on each line) and added tokens."""
     import tiktoken
 
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """Token ids of every document, cut into pieces: doc_id, piece, start, length, ids_crc32.
 
-    ``vocabulary`` is the path of a rank file that the driver reads; workers get its contents. The
-    ids of a text are followed by END. Longer ones are cut so that every piece but the first is full.
+    ``vocabulary`` is the path of a rank file that the driver reads, with the JSON file of the same
+    name beside it; workers get their contents. Added tokens are recognised within texts. The ids of
+    a text are followed by END. Longer ones are cut so that every piece but the first is full.
     """
     spark = docs.sparkSession
     ship_package(spark)
     with open(vocabulary, "rb") as f:
-        contents = spark.sparkContext.broadcast(f.read())
+        contents = spark.sparkContext.broadcast((f.read(), added_tokens(vocabulary)))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
 
     def run(batches):
-        encoding = load_encoding(contents.value)
+        encoding = load_encoding(*contents.value)
         for part in chunks(batches):
             out = []
             for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                ids = encoding.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes()
+                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
                 ids += END.to_bytes(4, "little")
                 n = len(ids) // 4
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
