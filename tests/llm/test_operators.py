@@ -236,6 +236,15 @@ def test_fingerprints(documents):
     assert a.common_extension(2, b, 0) == 4
 
 
+def test_likeness_sees_what_lies_between_differences():
+    words = prose(6, 600).split()
+    changed = [*words[:3], "new", *words[4:300], "other", *words[301:-4], "last", *words[-3:]]
+    one, two, far = (fingerprints.fingerprint(x) for x in (" ".join(words), " ".join(changed), prose(7, 600)))
+    assert 0.85 < fingerprints.likeness(one, two) < 1 and fingerprints.likeness(one, far) < 0.1
+    for text in ("", "a", "ab" * 900, "é" * 300):
+        assert sum(int(x[8:], 16) for x in fingerprints._counted(fingerprints.fingerprint(text).split(":")[-1]).elements()) == len(text)
+
+
 @pytest.mark.parametrize("limit", [300, 5000, 10**9])
 def test_shards_fit_their_limit(documents, limit):
     rows = [(i, prose(i, i % 30)) for i in range(300)] + [(3, None), (3, "x" * 400), (3, "y" * 400)]

@@ -3,13 +3,16 @@
 A text's prefix array holds, for each length, the polynomial hash of its first characters modulo a
 prime. Differences of two entries give the hash of any span, so two spans are compared in constant
 time and the longest common extension of two places is found by binary search. A fingerprint keeps
-the hash of the whole text and those of its beginnings and endings on a grid, from which the common
-beginning and ending of two texts can be found without the texts.
+the hash of the whole text, those of its beginnings and endings on a grid, from which the common
+beginning and ending of two texts can be found without the texts, and those of pieces over the whole
+text. Pieces are cut where the characters just before have a certain hash, so texts that differ in
+places have the same pieces between them.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -21,13 +24,20 @@ from tremolo.session import ship_package
 
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 998_244_341)
+_BACK = pow(BASES[0], -1, PRIME)
+_PRIME, _BITS, _ZERO = np.uint64(PRIME), np.uint64(31), np.uint64(0)
 #: Beginnings and endings that a fingerprint keeps, at most.
 GRID = 16
+#: Characters that decide whether a piece ends after them, and one in how many places (a power of
+#: two) is chosen.
+WINDOW, SPACING = 12, 32
+#: Characters of a piece, at least (but for the last) and at most.
+SHORTEST, LONGEST = 16, 255
 #: Ranges of doc_id that documents are dealt to, at most.
 RANGES = 10_000
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=6)
 def _powers(base: int, bits: int) -> np.ndarray:
     out = np.ones(1, np.uint64)
     for i in range(bits):
@@ -35,6 +45,13 @@ def _powers(base: int, bits: int) -> np.ndarray:
     return out
 
 
+def _rest(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo PRIME for values under 2^62: bits above the 31st are worth one each."""
+    for _ in range(2):
+        x = (x & _PRIME) + (x >> _BITS)
+    return np.where(x == _PRIME, _ZERO, x)
+
+
 class PrefixHashes:
     """Hashes of all beginnings of a text, under two bases."""
 
@@ -43,7 +60,7 @@ class PrefixHashes:
         self.length = len(codes)
         self.sums = []
         for base in BASES:
-            terms = codes * _powers(base, self.length.bit_length())[: self.length] % np.uint64(PRIME)
+            terms = _rest(codes * _powers(base, max(14, self.length.bit_length()))[: self.length])
             self.sums.append(np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)]))
 
     def span(self, start: int, stop: int) -> tuple[int, ...]:
@@ -52,6 +69,11 @@ class PrefixHashes:
             (int(s[stop]) - int(s[start])) * pow(base, -start, PRIME) % PRIME for s, base in zip(self.sums, BASES)
         )
 
+    def spans(self, starts: np.ndarray | slice, stops: np.ndarray | slice) -> np.ndarray:
+        """Hashes of many spans, under the first base."""
+        back = _powers(_BACK, max(14, self.length.bit_length()))[: self.length + 1][starts]
+        return _rest(_rest(self.sums[0][stops] - self.sums[0][starts]) * back)
+
     def common_extension(self, start: int, other: PrefixHashes, at: int) -> int:
         """Length of the longest equal spans that begin at ``start`` here and ``at`` in ``other``."""
         low, high = 0, min(self.length - start, other.length - at)
@@ -65,7 +87,10 @@ class PrefixHashes:
 
 
 def fingerprint(text: str) -> str:
-    """length:whole:beginnings:endings, in hexadecimal; the grid step is a power of two."""
+    """length:whole:beginnings:endings:pieces, in hexadecimal; the grid step is a power of two.
+
+    A piece has eight digits of hash and two of length, so pieces take about a fifth of the text's length.
+    """
     hashes = PrefixHashes(text)
     n, step = hashes.length, _step(hashes.length)
     grid = range(step, n + 1, step)
@@ -74,7 +99,24 @@ def fingerprint(text: str) -> str:
     ends = "".join(
         "%08x" % ((int(hashes.sums[0][n]) - int(hashes.sums[0][n - m])) * pow(BASES[0], m - n, PRIME) % PRIME) for m in grid
     )
-    return f"{n:x}:{whole}:{begins}:{ends}"
+    cuts = np.array(_cuts(hashes))
+    pieces = "".join("%08x%02x" % x for x in zip(hashes.spans(cuts[:-1], cuts[1:]).tolist(), np.diff(cuts).tolist()))
+    return f"{n:x}:{whole}:{begins}:{ends}:{pieces}"
+
+
+def _cuts(hashes: PrefixHashes) -> list[int]:
+    """Where pieces begin and end, from 0 to the length of the text."""
+    chosen = []
+    if hashes.length > WINDOW:
+        windows = hashes.spans(slice(0, -WINDOW), slice(WINDOW, None))
+        chosen = (np.flatnonzero(windows & np.uint64(SPACING - 1) == 0) + WINDOW).tolist()
+    cuts = [0]
+    for place in [*chosen, hashes.length]:
+        while place - cuts[-1] > LONGEST:
+            cuts.append(cuts[-1] + LONGEST)
+        if place - cuts[-1] >= SHORTEST or cuts[-1] < place == hashes.length:
+            cuts.append(place)
+    return cuts
 
 
 def _step(length: int) -> int:
@@ -82,14 +124,15 @@ def _step(length: int) -> int:
 
 
 def likeness(one: str, two: str) -> float:
-    """Share of the longer text that a common beginning and a common ending cover, from 0 to 1.
+    """Share of the longer text that the other has too, from 0 to 1; exactly 1 for equal texts.
 
-    Measured on the grid of the longer text, so up to a sixteenth of it low for each end; exactly 1
-    for equal texts.
+    The larger of two measures, neither of which exceeds the true share: a common beginning and
+    ending, on the grid of the longer text (up to a sixteenth of it low for each), and equal pieces,
+    wherever they stand (low by the pieces that hold a difference).
     """
     if one == two:
         return 1.0
-    (n, _, *first), (m, _, *second) = one.split(":"), two.split(":")
+    (n, _, *first, pieces), (m, _, *second, others) = one.split(":"), two.split(":")
     lengths = int(n, 16), int(m, 16)
     steps = [_step(x) for x in lengths]
     step, covered = max(steps), 0
@@ -103,7 +146,12 @@ def likeness(one: str, two: str) -> float:
             else:
                 high = middle - 1
         covered += low * step
-    return min(covered, min(lengths)) / max(lengths)
+    common = _counted(pieces) & _counted(others)
+    return max(min(covered, min(lengths)), sum(int(x[8:], 16) * k for x, k in common.items())) / max(lengths)
+
+
+def _counted(pieces: str) -> Counter:
+    return Counter(pieces[i : i + 10] for i in range(0, len(pieces), 10))
 
 
 def edited(text: str, following: str) -> str:
