@@ -62,6 +62,25 @@ def test_licenses_find_phrases_and_notices(documents):
     assert got[5]["n_base"] == 0
 
 
+def test_licenses_with_replaceable_wording(documents):
+    conditions, disclaimer = licenses._BSD_CONDITIONS, licenses._BSD_DISCLAIMER.replace("[", "").replace("]", "")
+    disclaimer = disclaimer.replace("<holder:12>", "the Example Authors and contributors")
+    clause = """3. Neither the name of Example Ltd nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission."""
+    texts = {
+        "bsd-2-clause": re.sub(r"[][]", "", f"{conditions}. {disclaimer}"),
+        "bsd-3-clause": re.sub(r"[][]", "", f"{conditions}. {clause} {disclaimer}"),
+        "mpl-2.0": "subject to the terms of the Mozilla Public License, v. 2.0.",
+        "gpl,lgpl,lgpl-2.1": "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1",
+        "cc-by-sa-3.0": "Creative Commons Attribution-Share Alike 3.0 Unported",
+        "cc-by-2.5": "https://creativecommons.org/licenses/by/2.5/",
+        "cc-by-nc-4.0": "CC BY-NC 4.0",
+    }
+    got = by_id(licenses.scan_licenses(documents(list(enumerate(texts.values(), 10)))))
+    assert [got[i]["labels"] for i in range(10, 10 + len(texts))] == list(texts)
+    assert got[10]["score"] == got[11]["score"] == 1
+
+
 def test_template_markup():
     automaton = licenses.TokenAutomaton([("t", "grant [free of charge] to <who:2> now")])
     accepted = ["grant to now", "grant free of charge to all people now", "grant to x now"]

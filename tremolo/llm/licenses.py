@@ -9,7 +9,8 @@ count.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,15 +23,63 @@ PHRASES = (
     ("gpl", "general public license"),
 )
 
+_CC_TERMS = {
+    "by": ("attribution",), "sa": ("sharealike", "share alike"), "nc": ("noncommercial", "non commercial"),
+    "nd": ("noderivatives", "noderivs", "no derivatives", "no derivative works"),
+}
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    """Names, short names and addresses of the Creative Commons licenses in all versions."""
+    for terms in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd"):
+        label = "cc-" + terms.replace(" ", "-")
+        names = [" ".join(x) for x in product(*(_CC_TERMS[t] for t in terms.split()))]
+        yield from ((label, f"creative commons {name} license") for name in names)
+        for version in ("1.0", "2.0", "2.1", "2.5", "3.0", "4.0"):
+            yield f"{label}-{version}", f"cc {terms} {version}"
+            yield f"{label}-{version}", f"creativecommons org licenses {terms} {version}"
+            yield from ((f"{label}-{version}", f"creative commons {name} [license] [version] {version}") for name in names)
+
+
+_BSD_CONDITIONS = """redistribution and use in source and binary forms with or without modification are permitted
+    provided that the following conditions are met [1] redistributions of source code must retain the above copyright
+    notice this list of conditions and the following disclaimer [2] redistributions in binary form must reproduce the
+    above copyright notice this list of conditions and the following disclaimer in the documentation and or other
+    materials provided with the distribution"""
+_BSD_DISCLAIMER = """this software is provided by <holder:12> as is [and any express or implied warranties including but
+    not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no
+    event shall <holder:12> be liable for any direct indirect incidental special exemplary or consequential damages
+    including but not limited to procurement of substitute goods or services loss of use data or profits or business
+    interruption however caused and on any theory of liability whether in contract strict liability or tort including
+    negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of
+    such damage]"""
+
 #: Public license notices and texts: label, template.
 NOTICES = (
     ("apache-2.0", "licensed under the apache license version 2 0 [the license]"),
     ("gpl-2.0", "gnu general public license [as published by the free software foundation] [either] version 2"),
     ("gpl-3.0", "gnu general public license [as published by the free software foundation] [either] version 3"),
-    ("cc-by-4.0", "cc by 4 0"),
-    ("cc-by-4.0", "creative commons attribution 4 0"),
-    ("cc-by-nc-4.0", "cc by nc 4 0"),
-    ("cc-by-nc-4.0", "creative commons attribution noncommercial 4 0"),
+    ("lgpl", "lesser general public license"),
+    ("lgpl", "library general public license"),
+    ("lgpl-2.0", "gnu library general public license [as published by the free software foundation] [either] version 2"),
+    ("lgpl-2.1", "gnu lesser general public license [as published by the free software foundation] [either] version 2.1"),
+    ("lgpl-3.0", "gnu lesser general public license [as published by the free software foundation] [either] version 3"),
+    ("lgpl-2.1", "lgpl [v] [version] 2.1"),
+    ("lgpl-3.0", "lgpl [v] [version] 3"),
+    ("mpl-2.0", "mozilla public license [v] [version] 2.0"),
+    ("mpl-2.0", "mpl [v] [version] 2.0"),
+    *_creative_commons(),
+    ("bsd", "bsd license"),
+    ("bsd-2-clause", "bsd 2 clause"),
+    ("bsd-3-clause", "bsd 3 clause"),
+    ("bsd-2-clause", "2 clause bsd"),
+    ("bsd-3-clause", "3 clause bsd"),
+    ("bsd-2-clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
+    ("bsd-3-clause", f"""{_BSD_CONDITIONS} [3] neither the name of <holder:12> nor the names of <whose:4> contributors may be
+        used to endorse or promote products derived from this software without [specific] prior written permission
+        [{_BSD_DISCLAIMER}]"""),
+    ("bsd-3-clause", f"""{_BSD_CONDITIONS} [3] the name of <holder:12> may not be used to endorse or promote products derived
+        from this software without [specific] prior written permission [{_BSD_DISCLAIMER}]"""),
     ("mit-text", """permission is hereby granted free of charge to any person obtaining a copy of this software
         and associated documentation files the software to deal in the software without restriction including
         without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies
