@@ -255,7 +255,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     A document's set holds its distinct shingles of SIZE words (A-Z in lower case); with fewer words
     the whole sequence is its one shingle. Documents whose sets have a Jaccard similarity of at least
     0.8 are linked; ``component_id`` is the smallest doc_id reachable by links, the document's own
-    without any. A null or empty text has an empty set and no links. Repeated rows are copies.
+    without any. A null or empty text has an empty set and no links. Repeated rows are copies. The
+    result is the groups, not every link: documents known to be in one group are not compared.
     """
     spark = docs.sparkSession
     ship_package(spark)
