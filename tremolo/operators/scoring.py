@@ -165,7 +165,7 @@ def snn_simulate(net: Network, x: np.ndarray, steps: int) -> tuple[np.ndarray, n
     return raster, totals
 
 
-def _feature_matrix(features: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+def feature_matrix(features: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """Stack ``array<float>`` cells into an (n, 16) float64 matrix and a mask of complete rows."""
     lengths = np.fromiter((-1 if v is None else len(v) for v in features), np.int64, len(features))
     x, ok = np.zeros((len(features), 16)), lengths == 16
@@ -198,7 +198,7 @@ def ann_score(examples: DataFrame, net: Network, keep: list[str]) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = bc.value
         for pdf in batches:
-            x, ok = _feature_matrix(pdf["features"])
+            x, ok = feature_matrix(pdf["features"])
             scores = ann_forward(model, x)
             out = pdf[keep].copy()
             out["score0"] = np.where(ok, scores[:, 0], np.nan)
@@ -220,7 +220,7 @@ def snn_score(examples: DataFrame, net: Network, keep: list[str], steps: int = 5
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = bc.value
         for pdf in batches:
-            x, ok = _feature_matrix(pdf["features"])
+            x, ok = feature_matrix(pdf["features"])
             raster, _ = snn_simulate(model, spike_input(x), steps)
             counts = raster.sum(axis=1).astype(np.int64)
             last = raster[:, -1, :].astype(np.int64)
@@ -246,7 +246,7 @@ def snn_raster(examples: DataFrame, net: Network, keep: list[str], steps: int =
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = bc.value
         for pdf in batches:
-            x, ok = _feature_matrix(pdf["features"])
+            x, ok = feature_matrix(pdf["features"])
             if not ok.any():
                 continue
             raster, _ = snn_simulate(model, spike_input(x[ok]), steps)
@@ -296,7 +296,7 @@ def prediction_tallies(
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         models, ref_name = bc.value
         for pdf in batches:
-            x, ok = _feature_matrix(pdf["features"])
+            x, ok = feature_matrix(pdf["features"])
             label = pdf["label"].to_numpy()
             preds = {name: _predictions(net, x, steps) for name, net in models.items()}
             ref = preds.get(ref_name) if ref_name else None
@@ -331,7 +331,7 @@ def layer_activity(examples: DataFrame, nets: dict[str, Network], steps: int = 5
         models = bc.value
         sums: dict[tuple[str, int], list[int]] = {}
         for pdf in batches:
-            x, ok = _feature_matrix(pdf["features"])
+            x, ok = feature_matrix(pdf["features"])
             for name, net in models.items():
                 pairs = spike_pairs(net)
                 _, totals = snn_simulate(net, spike_input(x[ok]), steps) if ok.any() else (None, np.zeros((0, len(pairs))))
@@ -365,7 +365,7 @@ def score_drawn(drawn: DataFrame, nets: dict[str, Network], steps: int = 50) ->
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         models = bc.value
         for pdf in batches:
-            x, ok = _feature_matrix(pdf["features"])
+            x, ok = feature_matrix(pdf["features"])
             for name, net in sorted(models.items()):
                 start = time.perf_counter()
                 if net.spiking:
