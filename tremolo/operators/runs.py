@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremolo.functions.rounding import round_exactly
 from tremolo.functions.time import utc_day
 from tremolo.operators.asof import asof_latest
 from tremolo.operators.joins import checked_broadcast
@@ -24,12 +25,12 @@ def distinct_runs(runs: DataFrame) -> DataFrame:
 def latency_ratio(runs: DataFrame) -> DataFrame:
     """Times rounded to 4 decimals; ``snn_time / ann_time`` from unrounded values, to 2 decimals.
 
-    A zero or missing time gives a NULL ratio instead of a division error.
+    Rounding goes by the exact value of a number, ties away from zero. A zero or missing time gives a NULL ratio instead of a division error.
     """
     ann, snn = F.col("ann_time"), F.col("snn_time")
-    ratio = F.when((ann != 0) & snn.isNotNull(), F.round(snn / ann, 2))
+    ratio = F.when((ann != 0) & snn.isNotNull(), round_exactly(snn / ann, 2))
     return distinct_runs(runs).select(
-        "run_id", F.round(ann, 4).alias("ann_time"), F.round(snn, 4).alias("snn_time"), ratio.alias("ratio")
+        "run_id", round_exactly(ann, 4).alias("ann_time"), round_exactly(snn, 4).alias("snn_time"), ratio.alias("ratio")
     )
 
 

@@ -1,8 +1,14 @@
 -- Rounded run times and how many times slower the spiking side was.
--- Rounding is half away from zero on each double's shortest decimal form.
+-- printf rounds the exact value of a double, but ties to even. A double is a tie at 4 decimals only if it is
+-- an odd multiple of 1/32, and at 2 decimals only if it is one of 1/8; these go up.
+WITH runs AS (
+    SELECT DISTINCT run_id, ann_time, snn_time, CASE WHEN ann_time <> 0 THEN snn_time / ann_time END AS ratio FROM inference_runs
+)
 SELECT run_id,
-       CAST(round(CAST(CAST(ann_time AS VARCHAR) AS DECIMAL(38, 12)), 4) AS DOUBLE) AS ann_time,
-       CAST(round(CAST(CAST(snn_time AS VARCHAR) AS DECIMAL(38, 12)), 4) AS DOUBLE) AS snn_time,
-       CASE WHEN ann_time <> 0 AND snn_time IS NOT NULL
-            THEN CAST(round(CAST(CAST(snn_time / ann_time AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS ratio
-FROM (SELECT DISTINCT run_id, ann_time, snn_time FROM inference_runs)
+       CASE WHEN ann_time * 32 % 2 = 1 THEN (floor(ann_time * 10000) + 1) / 10000
+            ELSE CAST(printf('%.4f', ann_time) AS DOUBLE) END AS ann_time,
+       CASE WHEN snn_time * 32 % 2 = 1 THEN (floor(snn_time * 10000) + 1) / 10000
+            ELSE CAST(printf('%.4f', snn_time) AS DOUBLE) END AS snn_time,
+       CASE WHEN ratio * 8 % 2 = 1 THEN (floor(ratio * 100) + 1) / 100
+            ELSE CAST(printf('%.2f', ratio) AS DOUBLE) END AS ratio
+FROM runs
