@@ -12,7 +12,7 @@ import pandas as pd
 TABLES = (
     "vibration_rows", "board_power", "host_power", "energy_log", "sensor_feed", "power_logs",
     "checkpoints", "model_requests", "inference_runs", "baseline_requests",
-    "metered_power", "metered_runs",
+    "metered_power", "metered_runs", "metered_starts", "field_power",
 )
 
 
@@ -26,7 +26,7 @@ def duck(sf_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -50,8 +50,6 @@ def _norm(v):
         return v.astype("datetime64[us]")
     if isinstance(v, np.generic):
         return v.item()
-    if v is pd.NaT or v is pd.NA:
-        return None
     return v
 
 

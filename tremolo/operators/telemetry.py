@@ -26,6 +26,9 @@ XYLO, MAC = "xylo", "mac"
 SOURCES = (XYLO, MAC)
 RECENT_POINTS = 50
 BASELINE_READINGS = 5
+#: Time without rows after which the monitors of a device are taken to have stopped.
+SESSION_GAP = "5 minutes"
+SESSION_GAP_US = 300_000_000
 KEY = ["device_id", "seq"]
 
 
@@ -154,3 +157,27 @@ def arrival_lateness(events: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_late") > 0, 1)).alias("n_late"),
         F.max("_late").alias("max_lateness_s"),
     )
+
+
+def monitoring_sessions(rows: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """When the power monitors of each device ran: start, end, readings and mean power of each session.
+
+    A row more than ``gap_us`` after the one before it, both sources together, begins a new session. Rows are
+    first summed up in slots as long as the gap; a slot never holds two sessions, so only slots are put in
+    order, and a busy device's rows spread over all its slots.
+    """
+    slotted = rows.select(
+        "device_id", "seq", "ts", "source", "value", F.floor(F.unix_micros("ts") / gap_us).alias("slot")
+    ).repartition("device_id", "slot").dropDuplicates(["device_id", "slot", "seq"])
+    parts = [(s, F.when(F.col("source") == s, F.col("value"))) for s in SOURCES]
+    slots = slotted.groupBy("device_id", "slot").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"),
+        *(F.sum(v).alias(f"sum_{s}") for s, v in parts), *(F.count(v).alias(f"n_{s}") for s, v in parts),
+    )
+    order = Window.partitionBy("device_id").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    numbered = slots.withColumn("begins", (pause > gap_us).cast("int")).withColumn("session", F.sum("begins").over(order))
+    return numbered.withColumn("session", F.coalesce("session", F.lit(0))).groupBy("device_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("readings"),
+        *(F.try_divide(F.sum(f"sum_{s}"), F.sum(f"n_{s}")).alias(f"mean_{s}") for s in SOURCES),
+    ).drop("session")

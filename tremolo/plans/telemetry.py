@@ -299,3 +299,8 @@ def energy_log_ingest(spark: SparkSession, root: str, path: str | None = None) -
     ingest_rows(spark, path, board)
     ingest_rows(spark, path, host)
     return scan_ingested(spark, path)
+
+
+def monitoring_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """When each device's power monitors ran, and the mean power of each session."""
+    return tel.monitoring_sessions(read_table(spark, root, "field_power"))

@@ -55,6 +55,14 @@ METERED_RUNS = _schema(
     ("run_id", LongType()), ("device_id", LongType()), ("ts", TimestampType()),
     ("ann_time", DoubleType()), ("snn_time", DoubleType()),
 )
+METERED_STARTS = _schema(
+    ("run_id", LongType()), ("device_id", LongType()), ("ts", TimestampType()),
+    ("mode", StringType()), ("timesteps", StringType()),
+)
+FIELD_POWER = _schema(
+    ("device_id", LongType()), ("seq", LongType()), ("ts", TimestampType()), ("arrived_at", TimestampType()),
+    ("source", StringType()), ("value", DoubleType()),
+)
 BASELINE_REQUESTS = _schema(
     ("baseline_id", LongType()), ("device_id", LongType()), ("requested_at", TimestampType()),
 )
@@ -72,6 +80,8 @@ TABLES = {
     "baseline_requests": BASELINE_REQUESTS,
     "metered_power": ENERGY_LOG,
     "metered_runs": METERED_RUNS,
+    "metered_starts": METERED_STARTS,
+    "field_power": FIELD_POWER,
 }
 
 #: One raw recording CSV: a header naming the four channels, then one line per sample.
