@@ -91,7 +91,9 @@ def test_template_markup():
 
 def test_repeated_strings_equal_brute_force(documents):
     rows = odd_rows()
-    got = by_id(suffix_dedup.remove_repeated_strings(documents(rows)))
+    rows += [(100 + i, prose(100 + i, 8) + " " + "footer of every page " * 4 + str(i)) for i in range(300)]
+    cut = suffix_dedup.remove_repeated_strings(documents(rows))
+    got, parts = by_id(suffix_dedup.removal_summary(cut)), by_id(cut)
     seen = set()
     for doc, text in sorted(dict(rows).items()):
         data = (text or "").encode()
@@ -103,6 +105,9 @@ def test_repeated_strings_equal_brute_force(documents):
         seen.update(windows)
         kept = bytes(c for c, g in zip(data, gone) if not g)
         assert (got[doc]["n_removed"], got[doc]["kept_sha256"]) == (sum(gone), hashlib.sha256(kept).hexdigest())
+        runs = [m.span() for m in re.finditer(b"\1+", gone)]
+        assert bytes(parts[doc]["kept"]) == kept and got[doc]["n_spans"] == len(runs)
+        assert list(zip(parts[doc]["starts"], parts[doc]["stops"])) == runs
 
 
 def test_merge_of_front_coded_runs():

@@ -4,12 +4,14 @@ Any window of LENGTH bytes holds a sample place: the KMER bytes with the smalles
 windows have it at the same offset, so comparing the suffixes that begin at sample places, with the
 few bytes before them, decides every window.
 
-1. Sample hashes are grouped over all texts; only those of two or more different texts matter.
-2. Texts are dealt to blocks. Each block sorts its suffixes at shared samples and sends them as
-   front-coded runs: every suffix without the prefix that it shares with the one before.
+1. Texts are dealt to blocks by content. Sample hashes are grouped over all blocks; only those of two or
+   more different texts matter.
+2. Each block sorts its suffixes at shared samples and sends them as front-coded runs: every suffix once,
+   without the prefix that it shares with the one before, and with the smallest doc_id that has it. So a
+   string in every document costs one entry for each block.
 3. For each bucket of samples, a loser tree merges the runs. It carries common prefix lengths along,
-   so known prefixes are never compared again. Suffixes of one sample come out together, and the
-   windows that occur in a document with a smaller doc_id become spans to delete.
+   so known prefixes are never compared again. Suffixes of one sample come out together.
+4. The smallest doc_id of each suffix goes back to the blocks, which delete what an earlier document has.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremolo.llm.common import arrow_batch, chunks, read_documents, stored, text_bytes
+from tremolo.llm.common import arrow_batch, chunks, read_documents, text_bytes
 from tremolo.llm.words import mix
 from tremolo.session import ship_package
 
@@ -177,188 +179,227 @@ def _split(values: np.ndarray, parts: np.ndarray):
 
 
 def _shared_samples(texts: DataFrame, parts: int) -> DataFrame:
-    """(block, samples): hashes in each block that texts of two or more contents have."""
+    """(block, samples): sample hashes of each block that other blocks have as well."""
 
     def sample(batches):
         for part in chunks(batches):
             data, offsets = text_bytes(part.column("text"))
             *_, hashes, owner = sampled_runs(data, offsets)
-            ids = np.array(part.column("content").to_pylist(), np.int64)
-            keys, rows = _key(hashes), []
-            for bucket, at in _split(np.arange(len(keys)), (keys % np.uint64(parts)).astype(np.int64)):
-                owners, counts = np.unique(owner[at], return_counts=True)
-                rows.append((bucket, ids[owners].tobytes(), counts.astype(np.int32).tobytes(), _pack(keys[at])))
-            yield arrow_batch(["bucket", "contents", "counts", "samples"], ["int", "binary", "binary", "binary"],
+            keys = _key(hashes)
+            blocks, buckets = part.column("block").to_numpy()[owner], (keys % np.uint64(parts)).astype(np.int32)
+            order = np.lexsort((keys, blocks, buckets))
+            keys, blocks, buckets = keys[order], blocks[order], buckets[order]
+            new = np.append(True, (keys[1:] != keys[:-1]) | (blocks[1:] != blocks[:-1]))[: len(keys)]
+            keys, blocks, buckets, rows = keys[new], blocks[new], buckets[new], []
+            for bucket, at in _split(np.arange(len(keys)), buckets):
+                senders, counts = np.unique(blocks[at], return_counts=True)
+                rows.append((bucket, senders.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), _pack(keys[at])))
+            yield arrow_batch(["bucket", "blocks", "counts", "samples"], ["int", "binary", "binary", "binary"],
                               zip(*rows) if rows else [[]] * 4)
 
     def shared(table: pa.Table) -> pa.Table:
-        _, contents, counts, samples = (c.to_pylist() for c in table.columns)
+        _, senders, counts, samples = (c.to_pylist() for c in table.columns)
         keys = np.concatenate([_unpack(s) for s in samples])
-        owners = np.concatenate([np.repeat(np.frombuffer(i, np.int64), np.frombuffer(c, np.int32)) for i, c in zip(contents, counts)])
+        blocks = np.concatenate([np.repeat(np.frombuffer(i, np.int32), np.frombuffer(c, np.int32)) for i, c in zip(senders, counts)])
         order = np.argsort(keys, kind="stable")
-        keys, owners = keys[order], owners[order]
+        keys, blocks = keys[order], blocks[order]
         begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        many = np.minimum.reduceat(owners, begins) != np.maximum.reduceat(owners, begins)
+        many = np.minimum.reduceat(blocks, begins) != np.maximum.reduceat(blocks, begins)
         chosen = np.repeat(many, np.diff(np.append(begins, len(keys))))
-        keys, blocks = keys[chosen], np.mod(owners[chosen], parts)
-        rows = [(block, _pack(np.unique(k))) for block, k in _split(keys, blocks)]
+        rows = [(block, _pack(np.unique(k))) for block, k in _split(keys[chosen], blocks[chosen])]
         return pa.Table.from_batches([arrow_batch(["block", "samples"], ["int", "binary"], zip(*rows) if rows else [[], []])])
 
-    return texts.mapInArrow(sample, "bucket int, contents binary, counts binary, samples binary").groupBy("bucket").applyInArrow(
+    return texts.mapInArrow(sample, "bucket int, blocks binary, counts binary, samples binary").groupBy("bucket").applyInArrow(
         shared, "block int, samples binary"
     )
 
 
-_RUN = ["bucket", "shared", "lengths", "rests", "lefts", "members", "docs", "starts"]
-_RUN_KINDS = ["int"] + ["binary"] * 7
+_RUN = ["bucket", "block", "shared", "lengths", "rests", "lefts", "firsts", "repeats"]
+_RUN_KINDS = ["int", "int"] + ["binary"] * 6
+_VERDICT = ["block", "sample", "suffix", "earliest", "own"]
+_VERDICT_KINDS = ["int", "long", "binary", "long", "binary"]
 
 
-def _sorted_runs(texts: pa.Table, samples: pa.Table, parts: int) -> pa.Table:
-    """The suffixes of a block at shared samples, as one front-coded run for each bucket."""
+def _schema(names: list[str], kinds: list[str]) -> str:
+    return ", ".join(f"{n} {k}" for n, k in zip(names, kinds))
+
+
+def _earliest_copies(texts: pa.Table) -> dict[bytes, int]:
+    """The smallest doc_id of each different text."""
     first: dict[bytes, int] = {}
     for doc, text in zip(texts.column("doc_id").to_pylist(), texts.column("text").cast(pa.binary()).to_pylist()):
         first[text] = min(doc, first.get(text, doc))
-    wanted = [_unpack(s) for s in samples.column("samples").to_pylist()]
-    wanted = np.unique(np.concatenate(wanted)) if wanted else np.zeros(0, np.uint64)
-    found: dict[int, dict[tuple[bytes, int], list[tuple[int, int]]]] = {}
-    column = pa.table({"text": pa.array(first, pa.binary()), "doc": pa.array(first.values(), pa.int64())})
-    for part in chunks(column.to_batches()):
+    return first
+
+
+def _places(texts: list[bytes], wanted: np.ndarray, alone: bool = False):
+    """(text number, first window, suffix, left side's length, sample) at each sample that is ``wanted``.
+
+    Suffixes end where the windows of their sample end and go on with what lies before the sample.
+    With ``alone``, samples that two of ``texts`` share are wanted as well.
+    """
+    parts, seen = [], 0
+    for part in chunks(pa.table({"text": pa.array(texts, pa.binary())}).to_batches()):
         data, offsets = text_bytes(part.column(0))
-        docs = part.column(1).to_pylist()
         begins, lasts, places, hashes, owner = sampled_runs(data, offsets)
-        keys = _key(hashes)
-        at = np.searchsorted(wanted, keys)
-        kept = np.flatnonzero(wanted[np.minimum(at, len(wanted) - 1)] == keys) if len(wanted) else []
-        buckets = (keys % np.uint64(parts)).astype(np.int64)
-        raw = data.tobytes()
+        parts.append((data, begins, lasts, places, _key(hashes), owner, offsets, seen))
+        seen += part.num_rows
+    if alone and parts:
+        keys = np.concatenate([p[4] for p in parts])
+        owners = np.concatenate([p[5] + p[7] for p in parts])
+        order = np.lexsort((owners, keys))
+        keys, owners = keys[order], owners[order]
+        wanted = np.union1d(wanted, keys[1:][(keys[1:] == keys[:-1]) & (owners[1:] != owners[:-1])])
+    if not len(wanted):
+        return
+    for data, begins, lasts, places, keys, owner, offsets, seen in parts:
+        at = np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)
+        kept, raw = np.flatnonzero(wanted[at] == keys), data.tobytes()
         starts = begins - offsets[owner]
-        for b, last, place, bucket, doc, start in zip(*(x[kept].tolist() for x in (begins, lasts, places, buckets)),
-                                                      [docs[i] for i in owner[kept]], starts[kept].tolist()):
-            suffix = raw[place : last + LENGTH] + raw[b:place]
-            found.setdefault(bucket, {}).setdefault((suffix, place - b), []).append((doc, start))
-    rows = []
+        columns = (x[kept].tolist() for x in (begins, lasts, places, keys, owner + seen, starts))
+        for begin, last, place, key, text, start in zip(*columns):
+            yield text, start, raw[place : last + LENGTH] + raw[begin:place], place - begin, key
+
+
+def _sorted_runs(texts: pa.Table, samples: pa.Table, parts: int) -> pa.Table:
+    """The different suffixes of a block at shared samples, as one front-coded run for each bucket."""
+    first = _earliest_copies(texts)
+    docs = list(first.values())
+    wanted = [_unpack(s) for s in samples.column("samples").to_pylist()]
+    wanted = np.unique(np.concatenate(wanted)) if wanted else np.zeros(0, np.uint64)
+    found: dict[int, dict[tuple[bytes, int], tuple[int, int]]] = {}
+    for text, _, suffix, left, key in _places(list(first), wanted, alone=True):
+        entries = found.setdefault(key % parts, {})
+        earliest, n = entries.get((suffix, left), (docs[text], 0))
+        entries[suffix, left] = min(earliest, docs[text]), n + 1
+    rows, block = [], texts.column("block")[0].as_py() if texts.num_rows else None
     for bucket, entries in found.items():
         order = sorted(entries)
-        members = [entries[k] for k in order]
-        flat = [m for group in members for m in group]
         rows.append((
-            bucket, *front_code([s for s, _ in order]), bytes(left for _, left in order),
-            np.array([len(m) for m in members], np.int32).tobytes(),
-            np.array([doc for doc, _ in flat], np.int64).tobytes(), np.array([s for _, s in flat], np.int64).tobytes(),
+            bucket, block, *front_code([s for s, _ in order]), bytes(left for _, left in order),
+            np.array([entries[k][0] for k in order], np.int64).tobytes(), bytes(entries[k][1] > 1 for k in order),
         ))
     return pa.Table.from_batches([arrow_batch(_RUN, _RUN_KINDS, zip(*rows) if rows else [[]] * len(_RUN))])
 
 
-def _repeated_spans(table: pa.Table) -> pa.Table:
-    """Merge the runs of a bucket and find what occurs in documents with smaller doc_ids."""
-    runs, payloads = [], []
-    for row in table.select(_RUN[1:]).to_pylist():
+def _digest(suffix: bytes, left: int) -> bytes:
+    return hashlib.blake2b(suffix, digest_size=16, salt=left.to_bytes(2, "little")).digest()
+
+
+def _verdicts(table: pa.Table) -> pa.Table:
+    """Merge the runs of a bucket: for each block, the smallest doc_id of the suffixes that lose something."""
+    runs, payloads, blocks = [], [], table.column("block").to_pylist()
+    for row in table.select(_RUN[2:]).to_pylist():
         runs.append(front_decode(row["shared"], row["lengths"], row["rests"]))
-        members = np.frombuffer(row["members"], np.int32)
-        payloads.append(iter(zip(
-            row["lefts"], np.split(np.frombuffer(row["docs"], np.int64), np.cumsum(members)[:-1]),
-            np.split(np.frombuffer(row["starts"], np.int64), np.cumsum(members)[:-1]),
-        )))
-    out: list[tuple[int, int, int]] = []
-    group: dict[tuple[bytes, int], list[tuple[int, int]]] = {}
+        payloads.append(zip(row["lefts"], np.frombuffer(row["firsts"], np.int64).tolist(), row["repeats"]))
+    out: list[tuple] = []
+    group: dict[tuple[bytes, int], list[tuple[int, int, int]]] = {}
     for shared, suffix, run in merge_runs(runs):
         if shared < KMER and group:
             _decide(group, out)
             group = {}
-        left, docs, starts = next(payloads[run])
-        group.setdefault((suffix, left), []).extend(zip(docs.tolist(), starts.tolist()))
+        left, first, repeats = next(payloads[run])
+        group.setdefault((suffix, left), []).append((blocks[run], first, repeats))
     _decide(group, out)
+    blocks, begins, names, earliest, own = zip(*out) if out else [[]] * 5
+    samples = _key(_kmer_hashes(np.frombuffer(b"".join(begins), np.uint8))[::KMER]) if out else np.zeros(0, np.uint64)
     return pa.Table.from_batches([
-        arrow_batch(["id", "start", "stop"], ["long", "long", "long"], zip(*out) if out else [[], [], []])
+        arrow_batch(_VERDICT, _VERDICT_KINDS, [blocks, samples.astype(np.int64), names, earliest, own])
     ])
 
 
-def _decide(group: dict[tuple[bytes, int], list[tuple[int, int]]], out: list[tuple[int, int, int]]) -> None:
-    """Spans of the windows around one sample that an earlier document has.
+def _decide(group: dict[tuple[bytes, int], list[tuple[int, int, int]]], out: list[tuple]) -> None:
+    """Verdicts on the suffixes around one sample: (block, sample, digest of the suffix, smallest doc_id, own).
 
     Documents after the first with the same suffix and left side lose all its windows. The first one
-    loses those that other suffixes of the sample have in still earlier documents.
+    loses those that other suffixes of the sample have in still earlier documents (``own``).
     """
-    firsts = sorted((min(doc for doc, _ in places), key) for key, places in group.items())
+    firsts = sorted((min(first for _, first, _ in senders), key) for key, senders in group.items())
     seen: dict[bytes, int] = {}
     for earliest, key in firsts:
         suffix, left = key
-        size = len(suffix)
-        own = []
+        size, own = len(suffix), []
         if len(firsts) > 1:
             whole = suffix[size - left :] + suffix[: size - left]
-            for i in range(size - LENGTH + 1):
-                if seen.setdefault(whole[i : i + LENGTH], earliest) < earliest:
-                    own.append(i)
-        for doc, start in group[key]:
-            if doc > earliest:
-                out.append((doc, start, start + size))
-            else:
-                out.extend((doc, start + i, start + i + LENGTH) for i in own)
+            own = [i for i in range(size - LENGTH + 1) if seen.setdefault(whole[i : i + LENGTH], earliest) < earliest]
+        told = [block for block, first, repeats in group[key] if repeats or first > earliest or own]
+        if told:
+            name = _digest(suffix, left)
+            out.extend((block, suffix[:KMER], name, earliest, bytes(own)) for block in told)
+
+
+_KEPT = ["doc_id", "n_bytes", "kept", "starts", "stops"]
+_KEPT_KINDS = ["long", "long", "binary", "array<long>", "array<long>"]
+
+
+def _cut_block(texts: pa.Table, verdicts: pa.Table) -> pa.Table:
+    """The documents of a block without what earlier documents have."""
+    first = _earliest_copies(texts)
+    docs, spans = list(first.values()), [[] for _ in first]
+    _, samples, names, earliest, own = (c.to_pylist() for c in verdicts.columns)
+    told = dict(zip(names, zip(earliest, own)))
+    for text, start, suffix, left, _ in _places(list(first), np.unique(np.array(samples, np.uint64))):
+        verdict = told.get(_digest(suffix, left))
+        if verdict and docs[text] > verdict[0]:
+            spans[text].append((start, start + len(suffix)))
+        elif verdict:
+            spans[text].extend((start + i, start + i + LENGTH) for i in verdict[1])
+    number, rows = {text: i for i, text in enumerate(first)}, []
+    for doc, text in zip(texts.column("doc_id").to_pylist(), texts.column("text").cast(pa.binary()).to_pylist()):
+        found = spans[number[text]] if doc == first[text] else [(0, len(text))]
+        rows.append((doc, len(text), *_kept(text, sorted(found))))
+    return pa.Table.from_batches([arrow_batch(_KEPT, _KEPT_KINDS, zip(*rows) if rows else [[]] * len(_KEPT))])
+
+
+def _kept(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[int], list[int]]:
+    """The bytes outside ``spans`` (sorted), and where the maximal removed runs start and stop."""
+    starts, stops = [], []
+    for start, stop in spans:
+        if stops and start <= stops[-1]:
+            stops[-1] = max(stops[-1], stop)
+        else:
+            starts.append(start)
+            stops.append(stop)
+    return b"".join(text[a:b] for a, b in zip([0, *stops], [*starts, len(text)])), starts, stops
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """Remove every byte covered by a LENGTH-byte string that an earlier document has.
 
     Texts are UTF-8 bytes; the earlier document is the one with the smaller doc_id, and strings are
-    judged on the input. Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
-    kept_sha256 (of the remaining bytes). A null text counts as empty; rows with a null doc_id lose
-    nothing and take nothing from others; rows that repeat a doc_id are one document.
+    judged on the input. Returns doc_id, n_bytes, kept (the remaining bytes, binary, since a cut can fall
+    within a character), and starts and stops of the removed runs. A null text counts as empty; rows with a
+    null doc_id lose nothing and take nothing from others; rows that repeat a doc_id are one document.
     """
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
-    long_ = rows.where((F.octet_length("text") >= LENGTH) & F.col("doc_id").isNotNull())
-    content = F.shiftrightunsigned(F.xxhash64("text"), 1)
-    total = long_.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    compared = (F.octet_length("text") >= LENGTH) & F.col("doc_id").isNotNull()
+    total = rows.where(compared).agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(total // BLOCK_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    samples = _shared_samples(long_.select(content.alias("content"), "text"), parts)
-    blocks = long_.withColumn("block", F.pmod(content, F.lit(parts)).cast("int"))
-    runs = blocks.groupBy("block").cogroup(samples.groupBy("block")).applyInArrow(
-        lambda left, right: _sorted_runs(left, right, parts), ", ".join(f"{n} {k}" for n, k in zip(_RUN, _RUN_KINDS))
+    blocks = rows.where(compared).withColumn("block", F.pmod(F.xxhash64("text"), F.lit(parts)).cast("int"))
+    runs = blocks.groupBy("block").cogroup(_shared_samples(blocks, parts).groupBy("block")).applyInArrow(
+        lambda left, right: _sorted_runs(left, right, parts), _schema(_RUN, _RUN_KINDS)
     )
-    spans = runs.groupBy("bucket").applyInArrow(_repeated_spans, "id long, start long, stop long")
-    copies = long_.select("doc_id", F.sha2("text", 256).alias("sha"), F.octet_length("text").cast("long").alias("size"))
-    earliest = copies.groupBy("sha").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    whole = copies.join(earliest, "sha").where("doc_id > first").select(
-        F.col("doc_id").alias("id"), F.lit(0).cast("long").alias("start"), F.col("size").alias("stop")
+    verdicts = runs.groupBy("bucket").applyInArrow(_verdicts, _schema(_VERDICT, _VERDICT_KINDS))
+    # The texts lie in their blocks already; Spark reads the same shuffled files again.
+    cut = blocks.groupBy("block").cogroup(verdicts.groupBy("block")).applyInArrow(_cut_block, _schema(_KEPT, _KEPT_KINDS))
+    nothing = F.array().cast("array<long>")
+    return cut.union(rows.where(~compared).select(
+        "doc_id", F.octet_length("text").cast("long"), F.col("text").cast("binary"), nothing, nothing
+    ))
+
+
+def removal_summary(kept: DataFrame) -> DataFrame:
+    """Per document of ``remove_repeated_strings``: bytes, removed bytes and runs, and a hash of the rest."""
+    return kept.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
-    removed = stored(
-        spans.union(whole).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-        .select("id", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops")), "repeated_spans",
-    )
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    kinds = ["long", "long", "long", "long", "string"]
-
-    def cut(batches):
-        for part in chunks(batches):
-            texts = part.column("text").cast(pa.binary()).to_pylist()
-            out = [_kept(t, a, b) for t, a, b in zip(texts, part.column("starts").to_pylist(), part.column("stops").to_pylist())]
-            yield arrow_batch(names, kinds, [part.column("doc_id"), *(zip(*out) if out else [[]] * 4)])
-
-    return rows.join(removed.hint("merge"), F.col("doc_id") == F.col("id"), "left").select(
-        "doc_id", "text", "starts", "stops"
-    ).mapInArrow(cut, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
-
-
-def _kept(text: bytes, starts: list[int] | None, stops: list[int] | None) -> tuple[int, int, int, str]:
-    """Size, removed bytes, removed runs and hash of the rest; spans are sorted by start."""
-    digest, reach, removed, runs = hashlib.sha256(), 0, 0, 0
-    last = None
-    for start, stop in zip(starts or (), stops or ()):
-        if last is None or start > last:
-            digest.update(text[reach:start])
-            runs += 1
-            last = reach = start
-        if stop > last:
-            removed += stop - last
-            last = reach = stop
-    digest.update(text[reach:])
-    return len(text), removed, runs, digest.hexdigest()
 
 
 def unrepeated_text(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without byte strings of earlier ones."""
-    return remove_repeated_strings(read_documents(spark, root))
+    return removal_summary(remove_repeated_strings(read_documents(spark, root)))
