@@ -295,9 +295,8 @@ def test_packing_is_whole_and_gapless(documents):
         places.sort()
         assert [p for p, _ in places] == [0, *itertools.accumulate(n for _, n in places)][:-1]
         assert sum(n for _, n in places) <= 256
-    with open(vocabulary, "rb") as f:
-        encoding = packing.load_encoding(f.read(), {})
-    wanted = sum(len(encoding.encode_ordinary(t or "")) + 1 for _, t in rows)
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.splitext(vocabulary)[0] + ".json")
+    wanted = sum(len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for _, t in rows)
     assert sum(r["length"] for r in got) == wanted and len(sequences) <= -(-wanted // 256) + 1
 
 
@@ -305,7 +304,8 @@ def test_added_tokens_have_the_ids_of_the_tokenizer(documents):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     tokenizer = tokenizers.Tokenizer.from_file(os.path.splitext(vocabulary)[0] + ".json")
     rows = [(1, "a <|endoftext|> b"), (2, "<|endoftext|><|endoftext|>\n"), (3, "plain <|endoftext |>")]
-    got = by_id(packing.token_pieces(documents(rows), vocabulary))
+    rows += [(4, "x" + " " * 2_000_000 + "y"), (5, "1234567" * 20_000), (6, " \n" * 600_000)]
+    got = by_id(packing.token_pieces(documents(rows), vocabulary, 1 << 30))
     for doc, text in rows:
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END]
         assert (got[doc]["length"], got[doc]["ids_crc32"]) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))

@@ -174,17 +174,18 @@ def _repeated(docs: DataFrame) -> DataFrame:
     return deleted.groupBy("id").agg(F.collect_set("line").alias("gone"))
 
 
-def delete_repeated_lines(docs: DataFrame) -> DataFrame:
+def delete_repeated_lines(docs: DataFrame, counts: Sequence[str] = ("n_lines", "n_removed", "removed_chars")) -> DataFrame:
     """``docs`` with repeated blocks of lines deleted, and three columns about what was deleted.
 
-    ``n_lines``, ``n_removed`` and ``removed_chars`` are appended (replacing columns of these names);
+    The numbers of lines, deleted lines and deleted characters are appended, under the names in ``counts``
+    (replacing columns of these names);
     ``text`` keeps the other lines in their order. The earlier document is the one with the smaller
     doc_id. Null texts and rows with a null doc_id stay as they are. Rows that repeat a doc_id count as
     one document and lose the same lines.
     """
     ship_package(docs.sparkSession)
     gone = stored(_repeated(docs), "repeated_lines").select(F.col("id").alias("__id"), F.col("gone").alias("__gone"))
-    names = [c for c in docs.columns if c not in ("n_lines", "n_removed", "removed_chars")]
+    names = [c for c in docs.columns if c not in counts]
 
     @F.pandas_udf("string")
     def rest(text: pd.Series, gone: pd.Series) -> pd.Series:
@@ -196,9 +197,9 @@ def delete_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     return joined.select(
         *(F.col("__text").alias(c) if c == "text" else F.col(c) for c in names),
-        F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1, F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("__gone"), F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce(F.length("text") - F.length("__text"), F.lit(0)).cast("long").alias("removed_chars"),
+        F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1, F.lit(0)).cast("long").alias(counts[0]),
+        F.coalesce(F.size("__gone"), F.lit(0)).cast("long").alias(counts[1]),
+        F.coalesce(F.length("text") - F.length("__text"), F.lit(0)).cast("long").alias(counts[2]),
     )
 
 

@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremolo.llm.common import arrow_batch, chunks, read_documents, stored, text_bytes
+from tremolo.operators.joins import checked_broadcast
 from tremolo.llm.words import SPACE, word_hashes
 from tremolo.session import ship_package
 
-#: Words in a block; a source's mix misses its target by less than a block, plus one at most where
-#: the target is as many passes over the source as are allowed.
+#: Words in a block, at most; a source's mix misses its target by less than a block, plus one at most
+#: where the target is as many passes over the source as are allowed.
 BLOCK = 32
+#: Blocks that the smallest target has at least, as long as a block has a word.
+LEAST_BLOCKS = 16
 WEIGHTS = (5, 2, 1)
 PASSES = 3
 #: Rows of a source that share a shard, on average.
@@ -105,7 +108,7 @@ def mix_sources(
     ``weights`` go to the sources in code point order, null last, repeating. Returns doc_id, source,
     size (words), source_size, target (words of its source), taken (repeats counted). No document is
     taken more than ``passes`` times; only the last one reached in a shard can be taken in part, from
-    its beginning. Texts without words take nothing. Repeated rows count as often as they occur. The
+    its beginning. Blocks are smaller where a source is tiny. Texts without words take nothing. Repeated rows count as often as they occur. The
     same input and seed give the same mix. Totals of sources pass through Spark's driver, one row for
     each source; nothing else does.
     """
@@ -115,6 +118,7 @@ def mix_sources(
     totals.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode("utf-8", "surrogatepass")))
     sizes = [r["size"] for r in totals]
     wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(totals))], passes)
+    block = max(1, min(block, int(min((w for w in wanted if w > 0), default=0)) // LEAST_BLOCKS))
     quotas = apportion(wanted, [passes * s // block for s in sizes], round(sum(wanted) / block))
     sources = spark.createDataFrame(
         [(r["source"], r["size"], w, q, max(1, -(-r["n"] // SHARD_ROWS))) for r, w, q in zip(totals, wanted, quotas)],
@@ -122,7 +126,7 @@ def mix_sources(
     )
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
     placed = (
-        sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
+        sized.join(checked_broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("order", order).withColumn("shard", F.pmod(F.xxhash64("order"), "shards"))
     )
     shards = placed.groupBy("name", "shard").agg(

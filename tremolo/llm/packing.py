@@ -14,7 +14,10 @@ import json
 import os
 import zlib
 from collections import Counter
+from collections.abc import Callable
+from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,18 +34,28 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 NUMBERED_ROWS = 50_000
 
 
-def added_tokens(vocabulary: str) -> dict[str, int]:
-    """Tokens that stand for a whole string, from the tokenizer's JSON file beside the rank file."""
-    with open(os.path.splitext(vocabulary)[0] + ".json", encoding="utf-8") as f:
-        return {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+def load_encoder(ranks: bytes, tokenizer: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids.
 
-
-def load_encoding(vocabulary: bytes, added: dict[str, int]):
-    """A tokenizer from the contents of a rank file (base64 token and rank on each line) and added tokens."""
+    ``ranks`` is the content of a rank file (base64 token and rank on each line), ``tokenizer`` that of the
+    same vocabulary's JSON file, which has the tokens that stand for a whole string.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
+
+    table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    added = {t["content"]: t["id"] for t in json.loads(tokenizer)["added_tokens"]}
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens=added)
+    slow = lru_cache(1)(lambda: Tokenizer.from_str(tokenizer))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # Its pattern gives up on about a million white-space characters in a row.
+            return np.array(slow().encode(text, add_special_tokens=False).ids)
 
-    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    return encode
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
@@ -54,16 +67,16 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) ->
     """
     spark = docs.sparkSession
     ship_package(spark)
-    with open(vocabulary, "rb") as f:
-        contents = spark.sparkContext.broadcast((f.read(), added_tokens(vocabulary)))
+    with open(vocabulary, "rb") as ranks, open(os.path.splitext(vocabulary)[0] + ".json", encoding="utf-8") as tokenizer:
+        contents = spark.sparkContext.broadcast((ranks.read(), tokenizer.read()))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
 
     def run(batches):
-        encoding = load_encoding(*contents.value)
+        encode = load_encoder(*contents.value)
         for part in chunks(batches):
             out = []
             for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
+                ids = encode(text or "").astype("<u4").tobytes()
                 ids += END.to_bytes(4, "little")
                 n = len(ids) // 4
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
