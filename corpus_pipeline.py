@@ -18,8 +18,10 @@ from tremolo.llm import jaccard, line_dedup, mixing, packing, quality
 from tremolo.llm.common import read_documents, stored
 
 
-#: Column with the number of a row, unique and ascending with doc_id.
-ROW = "row_number"
+#: Helper columns, named so that no corpus has them: the number of a row, unique and ascending with
+#: doc_id, the doc_id while that number stands in its place, and counts of the line stage.
+ROW, OWN_ID = "__pipeline_row", "__pipeline_doc_id"
+LINE_COUNTS = ("__pipeline_lines", "__pipeline_removed", "__pipeline_chars")
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -43,11 +45,11 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 def _by_row(docs: DataFrame) -> DataFrame:
     """``docs`` with ROW as their doc_id, and their own set aside."""
-    return docs.withColumnsRenamed({"doc_id": "__doc_id", ROW: "doc_id"})
+    return docs.withColumnsRenamed({"doc_id": OWN_ID, ROW: "doc_id"})
 
 
 def _by_id(docs: DataFrame) -> DataFrame:
-    return docs.withColumnsRenamed({"doc_id": ROW, "__doc_id": "doc_id"})
+    return docs.withColumnsRenamed({"doc_id": ROW, OWN_ID: "doc_id"})
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +62,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of earlier ones; those with nothing left go."""
     docs = numbered(docs)
-    cleaned = _by_id(line_dedup.delete_repeated_lines(_by_row(docs)).where("n_removed = 0 or trim(text) <> ''"))
+    cleaned = _by_id(line_dedup.delete_repeated_lines(_by_row(docs), LINE_COUNTS))
+    untouched = F.col(LINE_COUNTS[1]) == 0
+    cleaned = cleaned.where(untouched | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars")))
+        cleaned = cleaned.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(length))
     return cleaned.select(*docs.columns)
 
 
