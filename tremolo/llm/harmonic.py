@@ -30,8 +30,8 @@ VOCABULARY = "word_bpe_49k.json"
 GAP = 1 / 16
 #: Pieces that a task holds before it packs them.
 PIECES = 200_000
-#: Words whose ids a worker remembers, and the longest of them.
-WORDS, WORD_CHARS = 200_000, 64
+#: Words whose ids a worker remembers from task to task, and the longest of them.
+WORDS, WORD_CHARS = 500_000, 32
 
 COLUMNS = {
     "doc_id": "long", "start": "long", "length": "long", "ids_crc32": "long", "doc_tokens": "long",
@@ -39,6 +39,7 @@ COLUMNS = {
 }
 
 
+@lru_cache(1)
 def word_encoder(vocabulary: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids as little-endian 32-bit numbers.
 
