@@ -88,3 +88,10 @@ def test_a_tiny_source_comes_near_its_target(documents):
     for source in "abc":
         mine = [r for r in got if r["source"] == source]
         assert abs(sum(r["taken"] for r in mine) - mine[0]["target"]) <= min(64, 0.1 * mine[0]["target"])
+
+
+def test_lone_junk_is_judged_by_other_documents(documents):
+    junk = " ".join(f"{w}###$$$" for w in prose(1, 60).split())
+    rows = [(i, f"The {prose(i, 60 + i)}.", "a") for i in range(10, 90)] + [(1, junk, "a"), (2, junk, "alone"), (4, f"The {prose(5, 80)}.", "b")]
+    got = by_id(quality.judge_quality(documents(rows)))
+    assert [got[i]["kept"] for i in (1, 2, 4)] == [False, False, True] and all(got[i]["kept"] for i in range(10, 90))
