@@ -207,7 +207,7 @@ def last_drawn_prediction(spark: SparkSession, root: str) -> DataFrame:
     at the last step, as the comparison page shows it, and its argmax class beside it.
     """
     drawn = drawn_test_rows(spark, root)
-    scored = sc.score_drawn(drawn, networks(spark, root), SNN_STEPS)
+    scored = _each_group(spark, root, lambda nets: sc.score_drawn(drawn, nets, SNN_STEPS))
     keyed = scored.join(drawn.select("draw", *KEY), "draw")
     last = F.max_by(F.struct(*KEY, "prediction", "predicted_class"), "draw")
     return keyed.groupBy("model_file", "family").agg(
