@@ -10,7 +10,7 @@ from tremolo.operators.asof import asof_latest
 from tremolo.functions.moments import feature_columns, window_moments
 from tremolo.functions.time import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_floor
 from tremolo.operators.features import FEATURE_CHANNELS, count_windows, distribution_distance
-from tremolo.operators.joins import materialize, size_checked
+from tremolo.operators.joins import checked_broadcast, materialize, size_checked
 from tremolo.operators.positions import BLOCK_ROWS, sequence_positions
 from tremolo.plans.features import stored_window_features
 from tremolo.schemas import FEATURE_COLS
@@ -182,14 +182,34 @@ def timeline_segments(log: DataFrame) -> DataFrame:
     return expanded.select("device_id", F.timestamp_seconds("_s").alias("tick"), "xylo", "mac")
 
 
+def readings_after_requests(requests: DataFrame, readings: DataFrame, n: int) -> DataFrame:
+    """The readings of the first ``n`` + 1 hours with any, from each request's own hour on.
+
+    They hold the next ``n`` readings of every request, since each later hour has at least one. Only the
+    hours that a device has readings in are put in order, not the readings.
+    """
+    hours = readings.select("device_id", F.floor(F.unix_seconds("ts") / SECONDS_PER_HOUR).alias("hour")).distinct()
+    asked = requests.select("device_id", F.floor(F.unix_seconds("requested_at") / SECONDS_PER_HOUR).alias("hour")).distinct()
+    both = hours.withColumn("held", F.lit(1)).unionByName(asked.withColumn("held", F.lit(0)))
+    ranked = both.withColumn("rank", F.sum("held").over(Window.partitionBy("device_id").orderBy("hour", "held")))
+    wanted = ranked.where("held = 0").select(
+        "device_id", F.explode(F.transform(F.sequence(F.lit(1), F.lit(n + 1)), lambda k: F.col("rank") + k)).alias("rank")
+    ).distinct()
+    near = ranked.where("held = 1").join(wanted, ["device_id", "rank"], "left_semi").select("device_id", "hour")
+    return readings.withColumn("hour", F.floor(F.unix_seconds("ts") / SECONDS_PER_HOUR)).join(
+        checked_broadcast(near), ["device_id", "hour"], "left_semi"
+    ).drop("hour")
+
+
 def measure_baselines(requests: DataFrame, readings: DataFrame, n: int = tel.BASELINE_READINGS, scale: float = tel.BASELINE_SCALE) -> DataFrame:
     """Per request: the device's first ``n`` complete host readings at or after ``requested_at``.
 
     Readings get a per-device position by ``(ts, seq)``; an as-of lookup gives each request
     the position of the last reading before it, and the next ``n`` positions are fetched by
-    an equi-join. Each request touches exactly ``n`` readings, never all of its device's.
+    an equi-join. Only readings of the hours after a request are moved and put in order.
     """
-    ok = tel.distinct_rows(readings.where(F.col("cpu").isNotNull() & F.col("gpu").isNotNull()))
+    complete = readings.where(F.col("cpu").isNotNull() & F.col("gpu").isNotNull())
+    ok = tel.distinct_rows(readings_after_requests(requests, complete, n))
     ordered = ok.select(
         "device_id", "ts", "seq", ((F.col("cpu") + F.col("gpu")) * F.lit(scale)).alias("reading"),
         F.unix_micros("ts").alias("_us"),
