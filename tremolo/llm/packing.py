@@ -34,26 +34,31 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 NUMBERED_ROWS = 50_000
 
 
-def load_encoder(ranks: bytes, tokenizer: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its token ids.
+def added_tokens(tokenizer: str) -> tuple[tuple[str, int], ...]:
+    """Tokens that stand for a whole string, from the content of a tokenizer's JSON file."""
+    return tuple((t["content"], t["id"]) for t in json.loads(tokenizer)["added_tokens"])
+
+
+@lru_cache(1)
+def load_encoder(ranks: bytes, added: tuple[tuple[str, int], ...], tokenizer: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids; a worker keeps it from task to task.
 
     ``ranks`` is the content of a rank file (base64 token and rank on each line), ``tokenizer`` that of the
-    same vocabulary's JSON file, which has the tokens that stand for a whole string.
+    same vocabulary's JSON file, read only for texts that need it.
     """
     import tiktoken
-    from tokenizers import Tokenizer
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    added = {t["content"]: t["id"] for t in json.loads(tokenizer)["added_tokens"]}
-    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens=added)
-    slow = lru_cache(1)(lambda: Tokenizer.from_str(tokenizer))
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens=dict(added))
 
     def encode(text: str) -> np.ndarray:
         try:
             return fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:
             # Its pattern gives up on about a million white-space characters in a row.
-            return np.array(slow().encode(text, add_special_tokens=False).ids)
+            from tokenizers import Tokenizer
+
+            return np.array(Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids)
 
     return encode
 
@@ -68,7 +73,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) ->
     spark = docs.sparkSession
     ship_package(spark)
     with open(vocabulary, "rb") as ranks, open(os.path.splitext(vocabulary)[0] + ".json", encoding="utf-8") as tokenizer:
-        contents = spark.sparkContext.broadcast((ranks.read(), tokenizer.read()))
+        ranks, tokenizer = ranks.read(), tokenizer.read()
+    contents = spark.sparkContext.broadcast((ranks, added_tokens(tokenizer), tokenizer))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
 
     def run(batches):
