@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tremolo.session import scratch_path, ship_package
 
 #: Text bytes that a Python worker looks at together; longer single texts are taken alone.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _ARROW = {
     "int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(),
@@ -38,14 +38,14 @@ def arrow_batch(names: list[str], kinds: list[str], columns: Iterable) -> pa.Rec
     return pa.RecordBatch.from_arrays([pa.array(c, _ARROW[k]) for c, k in zip(columns, kinds)], names)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into slices of about CHUNK_BYTES of text, whole rows only."""
+def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into slices of about ``size`` bytes of text, whole rows only."""
     for batch in batches:
         ends = np.cumsum(text_lengths(batch.column(column)))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 

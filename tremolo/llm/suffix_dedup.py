@@ -31,6 +31,8 @@ LENGTH = 50
 KMER = 20
 #: Text bytes in a block, on average.
 BLOCK_BYTES = 8 << 20
+#: Text bytes sampled together; each bucket gets one row from them, so fewer bytes mean more and smaller rows.
+SAMPLED_BYTES = 4 << 20
 
 _PLACE = np.uint64((1 << 30) - 1)
 _ODD = 0x9E3779B97F4A7C15
@@ -182,7 +184,7 @@ def _shared_samples(texts: DataFrame, parts: int) -> DataFrame:
     """(block, samples): sample hashes of each block that other blocks have as well."""
 
     def sample(batches):
-        for part in chunks(batches):
+        for part in chunks(batches, size=SAMPLED_BYTES):
             data, offsets = text_bytes(part.column("text"))
             *_, hashes, owner = sampled_runs(data, offsets)
             keys = _key(hashes)
@@ -239,7 +241,7 @@ def _places(texts: list[bytes], wanted: np.ndarray, alone: bool = False):
     With ``alone``, samples that two of ``texts`` share are wanted as well.
     """
     parts, seen = [], 0
-    for part in chunks(pa.table({"text": pa.array(texts, pa.binary())}).to_batches()):
+    for part in chunks(pa.table({"text": pa.array(texts, pa.binary())}).to_batches(), size=SAMPLED_BYTES):
         data, offsets = text_bytes(part.column(0))
         begins, lasts, places, hashes, owner = sampled_runs(data, offsets)
         parts.append((data, begins, lasts, places, _key(hashes), owner, offsets, seen))

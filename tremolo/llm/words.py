@@ -43,15 +43,16 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.
     first = offsets[:-1][offsets[:-1] < offsets[1:]]
     starts[first] = inside[first]
     at = np.flatnonzero(starts)
-    rank = np.cumsum(inside)
-    begins = rank[at] - 1
+    begins = np.cumsum(inside)[at] - 1
     if not len(at):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     letters = (LOWER[data] if lower else data)[inside]
     lengths = np.diff(np.append(begins, len(letters)))
     place = np.arange(len(letters)) - np.repeat(begins, lengths)
-    hashes = np.add.reduceat(_BYTE[letters] * powers(_BASE, int(lengths.max()))[place], begins)
-    return mix(hashes), np.searchsorted(at, offsets)
+    values = powers(_BASE, int(lengths.max()))[place]
+    del place
+    values *= _BYTE[letters]
+    return mix(np.add.reduceat(values, begins)), np.searchsorted(at, offsets)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
