@@ -28,12 +28,12 @@ def shard_documents(docs: DataFrame, limit: int = LIMIT) -> DataFrame:
     """The shard of every document: doc_id, n_bytes, shard, depth, shard_bytes and shard_docs.
 
     ``shard`` is the string of hash bits that its documents share, ``depth`` their number (an empty
-    string and 0 for the only shard of a small table). The hash covers doc_id, so a frequent source or
-    text spreads over all shards. Every shard holds at most ``limit`` bytes of text, except one whose
-    documents have the same doc_id or which is a single larger document; those cannot be split.
-    A null text has no bytes; a null doc_id hashes like any other value.
+    string and 0 for the only shard of a small table). The hash covers doc_id and text, so a frequent
+    source, text or doc_id spreads over all shards. Every shard holds at most ``limit`` bytes of text,
+    except one of repeated rows (same doc_id and text) or of a single larger document; those cannot be
+    split. A null text has no bytes; a null doc_id hashes like any other value.
     """
-    hashed = F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))), 64 - BITS)
+    hashed = F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.col("text").cast("string")), 64 - BITS)
     sized = stored(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long").alias("n_bytes"),
