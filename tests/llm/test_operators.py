@@ -81,6 +81,31 @@ def test_licenses_with_replaceable_wording(documents):
     assert got[10]["score"] == got[11]["score"] == 1
 
 
+def test_licenses_by_heading_tag_and_passage(documents):
+    texts = [
+        ("apache,apache-2.0", "Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/"),
+        ("apache-2.0", "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, "
+         "irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display, publicly perform, "
+         "sublicense, and distribute the Work and such Derivative Works in Source or Object form."),
+        ("gpl,gpl-3.0", "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007"),
+        ("gpl,gpl-3.0", "License: General Public License v3"),
+        ("gpl-3.0", "Licensed under GPLv3."), ("gpl-2.0", "GPL v2 only"),
+        ("gpl,gpl-2.0", "the GNU General Public License is intended to guarantee your freedom to share and change free "
+         "software--to make sure the software is free for all its users."),
+        ("agpl,agpl-3.0,gpl", "GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007"),
+        ("gpl,lgpl,lgpl-3.0", "GNU Lesser General Public License v3"),
+        ("mpl-2.0", "Mozilla Public License Version 2.0"),
+        ("mpl-2.0", "means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software."),
+        ("epl-2.0", "Eclipse Public License - v 2.0"), ("cc0-1.0", "CC0 1.0 Universal"),
+        ("unlicense", "This is free and unencumbered software released into the public domain."),
+        ("mit", "// SPDX-License-Identifier: MIT"), ("lgpl-2.1", "SPDX-License-Identifier: LGPL-2.1-or-later"),
+        ("gpl-2.0,mit", "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */"),
+        ("", "the general public may license a version of 3 songs; mit, apache, spdx and eclipse are words"),
+    ]
+    got = by_id(licenses.scan_licenses(documents([(i, text) for i, (_, text) in enumerate(texts, 10)])))
+    assert [got[i]["labels"] for i in range(10, 10 + len(texts))] == [labels for labels, _ in texts]
+
+
 def test_template_markup():
     automaton = licenses.TokenAutomaton([("t", "grant [free of charge] to <who:2> now")])
     accepted = ["grant to now", "grant free of charge to all people now", "grant to x now"]
@@ -284,6 +309,12 @@ def test_shards_fit_their_limit(documents, limit):
         assert sum(n for t, n in size.items() if t.startswith(s[:-1])) > limit
 
 
+def test_shards_split_texts_that_share_an_id(documents):
+    rows = [(None if i % 2 else 7, f"{i} {prose(i, 20)}") for i in range(200)]
+    got = sharding.shard_documents(documents(rows), 2000).collect()
+    assert len(got) == len(rows) and max(r["shard_bytes"] for r in got) <= 2000
+
+
 def test_packing_is_whole_and_gapless(documents):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     rows = odd_rows()

@@ -54,8 +54,60 @@ _BSD_DISCLAIMER = """this software is provided by <holder:12> as is [and any exp
     negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of
     such damage]"""
 
+def _versions(names: Sequence[str], versions: Sequence[str], label: str) -> Iterator[tuple[str, str]]:
+    """Each name with each version, as in "gpl 3", "gpl version 3", "gpl v 3" and "gpl v3"."""
+    for name, version in product(names, versions):
+        yield f"{label}-{version}", f"{name} [v] [version] {version.removesuffix('.0') if 'gpl' in label else version}"
+        yield f"{label}-{version}", f"{name} [version] v{version.removesuffix('.0') if 'gpl' in label else version}"
+
+
+#: Identifiers of the SPDX license list that tags in source files use, in lower case.
+SPDX = (
+    "0bsd", "agpl-3.0", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "bsl-1.0", "cc0-1.0", "epl-1.0", "epl-2.0",
+    "gpl-2.0", "gpl-3.0", "isc", "lgpl-2.0", "lgpl-2.1", "lgpl-3.0", "mit", "mpl-2.0", "unlicense", "zlib",
+)
+
+
+def _tags() -> Iterator[tuple[str, str]]:
+    """SPDX tags, in which a license can follow others and "or" or "and"."""
+    for label in SPDX:
+        yield label, f"spdx license identifier {label}"
+        yield from ((label, f"spdx license identifier <others:10> {word} {label}") for word in ("or", "and"))
+
+
 #: Public license notices and texts: label, template.
 NOTICES = (
+    *_tags(),
+    ("apache-2.0", "apache license [v] [version] 2.0"),
+    ("apache-2.0", "apache 2.0 license"),
+    ("apache-2.0", """each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free
+        irrevocable copyright license to reproduce prepare derivative works of publicly display publicly perform sublicense
+        and distribute the work and such derivative works in source or object form"""),
+    *_versions(("gpl", *(f"{lead} general public license" for lead in ("gnu", "the", "under", "license"))), ("2.0", "3.0"), "gpl"),
+    ("gpl-2.0", "gplv2"),
+    ("gpl-3.0", "gplv3"),
+    ("gpl-2.0", """the gnu general public license is intended to guarantee your freedom to share and change free software to
+        make sure the software is free for all its users"""),
+    ("gpl-3.0", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("agpl", "affero general public license"),
+    ("agpl-3.0", "affero general public license [as published by the free software foundation] [either] version 3"),
+    *_versions(("agpl", "affero general public license"), ("3.0",), "agpl"),
+    ("agpl-3.0", "agplv3"),
+    ("agpl-3.0", """affero general public license is a free copyleft license for software and other kinds of works
+        specifically designed to ensure cooperation with the community in the case of network server software"""),
+    *_versions(("lesser general public license",), ("2.1", "3.0"), "lgpl"),
+    ("lgpl-2.1", "lgplv2.1"),
+    ("lgpl-3.0", "lgplv3"),
+    ("mpl-2.0", "each individual or legal entity that creates contributes to the creation of or owns covered software"),
+    *_versions(("eclipse public license", "epl"), ("1.0", "2.0"), "epl"),
+    ("cc0-1.0", "cc0"),
+    ("cc0-1.0", "creative commons zero"),
+    ("cc0-1.0", "creativecommons org publicdomain zero 1.0"),
+    ("unlicense", "the unlicense"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("bsl-1.0", "boost software license [version] 1.0"),
+    ("zlib", """this software is provided as is without any express or implied warranty in no event will the
+        <holder:8> be held liable for any damages arising from the use of this software"""),
     ("apache-2.0", "licensed under the apache license version 2 0 [the license]"),
     ("gpl-2.0", "gnu general public license [as published by the free software foundation] [either] version 2"),
     ("gpl-3.0", "gnu general public license [as published by the free software foundation] [either] version 3"),
