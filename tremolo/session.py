@@ -35,6 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder). Only when
     neither is set, a private folder on Hadoop's default file system is created and registered.
+    That may be a folder of this machine in local mode only; executors elsewhere would not see it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -42,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         default = spark._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
         shared = not default.startswith("file:")
+        if not shared and spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = f"{default.rstrip('/')}/tmp/tremolo-{uuid.uuid4().hex}" if shared else tempfile.mkdtemp(prefix="tremolo-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
