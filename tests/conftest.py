@@ -14,6 +14,14 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """A session set up for large batch jobs."""
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 @pytest.fixture(scope="session")
 def sf_small() -> str:
     return os.path.join(DATA_DIR, "sf0.01")
