@@ -107,6 +107,15 @@ def test_pivot_inverts_unpivot(spark):
     assert sorted(back.collect()) == sorted(rows.collect())
 
 
+def test_pivot_groups_once(spark, capsys):
+    """Grouping by sensor first would hold each sample once per channel."""
+    rows = spark.createDataFrame([("f", 1, "a1", 2.0), ("f", 1, "a3", None)], "file_path string, i long, sensor string, reading double")
+    wide = feat.pivot_channels(rows, ["file_path", "i"])
+    wide.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert [tuple(r) for r in wide.collect()] == [("f", 1, 2.0, None, None, None)]
+
+
 def test_positions_match_a_global_rank_with_gaps_and_many_blocks(spark):
     rng = random.Random(3)
     data = []
