@@ -350,3 +350,20 @@ def test_fullest_combination():
         chosen = packing.fullest(counts, room)
         sums = {sum(c) for n in range(9) for c in itertools.combinations(sorted(counts.elements()), n)}
         assert not Counter(chosen) - counts and sum(chosen) == max(s for s in sums if s <= room)
+
+
+def test_chunks_give_memory_back(monkeypatch):
+    import pyarrow as pa
+
+    from tremolo.llm.common import chunks
+
+    class Pool:
+        given_back = 0
+
+        def release_unused(self):
+            Pool.given_back += 1
+
+    batches = [pa.RecordBatch.from_arrays([pa.array(["two words", None])], ["text"])] * 3
+    monkeypatch.setattr(pa, "default_memory_pool", Pool)
+    assert sum(piece.num_rows for piece in chunks(batches)) == 6
+    assert Pool.given_back == 3

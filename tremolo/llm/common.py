@@ -39,7 +39,11 @@ def arrow_batch(names: list[str], kinds: list[str], columns: Iterable) -> pa.Rec
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into slices of about ``size`` bytes of text, whole rows only."""
+    """Cut Arrow batches into slices of about ``size`` bytes of text, whole rows only.
+
+    Arrow keeps freed memory for itself, also in a worker that waits for its next task, so it is
+    given back after every batch.
+    """
     for batch in batches:
         ends = np.cumsum(text_lengths(batch.column(column)))
         start = 0
@@ -48,6 +52,8 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def text_lengths(column: pa.Array) -> np.ndarray:
