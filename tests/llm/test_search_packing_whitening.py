@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import random
@@ -109,6 +110,17 @@ def test_packed_pieces_rebuild_all_documents(documents):
         assert end <= 4096
 
 
+def test_words_encoded_together_equal_the_tokenizer():
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], harmonic.VOCABULARY), random.Random(7)
+    tokenizer = Tokenizer.from_file(path)
+    latin = [chr(c) for c in [*range(33, 127), *range(0xC0, 0x180)]]
+    kinds = latin, [c for c in latin if c.isalpha()], "ab'stremlvd!?", "aaa.'-é"
+    words = ["".join(rng.choices(rng.choice(kinds), k=rng.randint(1, 14))) for _ in range(5000)]
+    with open(path, encoding="utf-8") as file:
+        found = harmonic.latin_encoder(json.load(file))(words)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_classes_fill_their_sequences():
     rng = np.random.default_rng(5)
     documents = rng.integers(1, 3000, 20_000)

@@ -8,7 +8,9 @@ gap is cut to the next smaller reciprocal of the capacity and goes on as a short
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Callable
 from functools import lru_cache
@@ -33,33 +35,78 @@ PIECES = 200_000
 #: Words whose ids a worker remembers from task to task, and the longest of them.
 WORDS, WORD_CHARS = 500_000, 32
 
+#: How the vocabulary splits a text into parts before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Words of characters that no normalizing changes but for their case, and the parts of such words in lower case.
+LATIN = re.compile("[!-~\u00c0-\u017f]+")
+PART = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u017f]+|[0-9]|[^\\na-z0-9\u00df-\u00f6\u00f8-\u017f]+")
+
 COLUMNS = {
     "doc_id": "long", "start": "long", "length": "long", "ids_crc32": "long", "doc_tokens": "long",
     "sequence_id": "long", "offset": "long",
 }
 
 
+def latin_encoder(tokenizer: dict) -> Callable[[list[str]], list[bytes]] | None:
+    """A function from words of LATIN characters to their token ids, or None if ``tokenizer`` splits in another way.
+
+    ``tokenizer`` is the parsed content of a tokenizer file. A space stands for the end of a part:
+    the vocabulary has each byte with a word end before all merges, so it joins the last byte first.
+    """
+    import tiktoken
+
+    model, steps = tokenizer["model"], (tokenizer["pre_tokenizer"] or {}).get("pretokenizers", [])
+    lower = {"type": "Lowercase"} in (tokenizer["normalizer"] or {}).get("normalizers", [])
+    if not lower or {"Regex": SPLIT} not in [s.get("pattern") for s in steps] or model.get("end_of_word_suffix") != "</w>":
+        return None
+    # Byte-level vocabularies write bytes that do not print as the characters from 256 on.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in shown}
+    byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+    added = {t["content"] for t in tokenizer["added_tokens"]}
+    ranks = {
+        bytes(byte_of[c] for c in token.removesuffix("</w>")) + b" " * token.endswith("</w>"): i
+        for token, i in model["vocab"].items() if token not in added
+    }
+    fast = tiktoken.Encoding("words", pat_str=r"[^ \n]+ |\n", mergeable_ranks=ranks, special_tokens={})
+    line = ranks[b"\n"]
+
+    def encode(words: list[str]) -> list[bytes]:
+        ids = fast.encode_to_numpy(PART.sub(r"\g<0> ", "\n".join(words).lower()) + "\n").astype("<u4")
+        ends, data = (4 * np.flatnonzero(ids == line)).tolist(), ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
+
+    return encode
+
+
 @lru_cache(1)
 def word_encoder(vocabulary: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids as little-endian 32-bit numbers.
 
     ``vocabulary`` is the content of a tokenizer file whose tokens never cross white space. Texts
-    are therefore encoded word by word, and frequent words only once.
+    are therefore encoded word by word, and frequent words only once. The tokenizer itself takes
+    some 20 microseconds for a new word, so those of LATIN characters are encoded together.
     """
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(vocabulary)
-
-    def encode(word: str) -> bytes:
-        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    known = lru_cache(WORDS)(encode)
+    tokenizer, parsed, known = Tokenizer.from_str(vocabulary), json.loads(vocabulary), {}
+    latin, added = latin_encoder(parsed), [t["content"] for t in parsed["added_tokens"]]
 
     def encode_text(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        if len(max(words, key=len)) <= WORD_CHARS:
-            return b"".join(map(known, words))
-        return b"".join((known if len(w) <= WORD_CHARS else encode)(w) for w in words)
+        if len(known) > WORDS:
+            known.clear()
+        new = set(words).difference(known)
+        if latin:
+            plain = [w for w in new if LATIN.fullmatch(w) and not any(a in w for a in added)]
+            known.update(zip(plain, latin(plain)))
+        for word in new.difference(known):
+            known[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = b"".join(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > WORD_CHARS:
+                del known[word]
+        return ids
 
     return encode_text
 
