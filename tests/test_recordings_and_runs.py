@@ -7,11 +7,14 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from tremolo.operators import joins, positions
 from tremolo.operators.datasets import conv_inputs
 from tremolo.operators.features import distribution_distance, recording_copies
 from tremolo.operators.positions import sequence_positions
 from tremolo.operators.runs import energy_during
+from tremolo.plans import features
 from tremolo.schemas import ENERGY_LOG, METERED_RUNS, VIBRATION_ROWS
+from tremolo.sources import recordings
 from tremolo.sources.recordings import scan_mixed_recordings
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -88,3 +91,40 @@ def test_files_with_other_columns_are_read_by_name(spark, tmp_path):
         ("h30hz10.csv", "h", 10, 0): (1.0, 2.0, 3.0, 4.0), ("h30hz10.csv", "h", 10, 1): (None, 6.0, 7.0, 8.0),
         ("sub/b30hz0.txt", "b", 0, 0): (1.0, 2.0, 3.0, None), ("sub/b30hz0.txt", "b", 0, 1): (5.0, None, 7.0, None),
     }
+
+
+def test_a_repeated_header_repeats_the_rows_and_is_not_counted_as_a_line(spark, tmp_path):
+    # Made-up files: joined recordings, an empty one, empty lines; all of them read by one task.
+    (tmp_path / "b30hz0.csv").write_text("a1,a2,a3,a4\n1,1,1,1\n\na1,a2,a3,a4\n2,2,2,2\n3,,3,3\n")
+    (tmp_path / "b30hz1.csv").write_text("a1,a2\n")
+    (tmp_path / "h30hz0.csv").write_text("a2, a1\n5,4\n7,6\n")
+    found = sorted((r["file_path"], r["sample_index"], r["a1"]) for r in scan_mixed_recordings(spark, str(tmp_path)).coalesce(1).collect())
+    joined = [("b30hz0.csv", i, i + 1.0) for i in (0, 0, 1, 1, 2, 2)]
+    assert found == [*joined, ("h30hz0.csv", 0, 4.0), ("h30hz0.csv", 1, 6.0)]
+
+
+def test_a_folder_is_read_once_to_count_lines_and_once_for_features(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(1)
+    series = {}
+    for name, rows, again in (("h30hz10.csv", 700, ""), ("sub/h30hz10.txt", 500, ""), ("b30hz0.csv", 350, "a3,a1,a2\n")):
+        values = rng.normal(size=(rows, 3))
+        path = tmp_path / name
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("a3,a1,a2\n" + again + "".join(f"{c},{a},{b}\n" for a, b, c in values.tolist()))
+        series.setdefault(name.split("/")[-1][0], []).append(np.repeat(values, 2 if again else 1, axis=0))
+    read, store = [], joins.materialize
+
+    def noted(df):
+        read.append(bool(df.inputFiles()))
+        return store(df)
+
+    for module in (joins, positions, recordings, features):
+        monkeypatch.setattr(module, "materialize", noted)
+    found = {(r["state"], r["window_id"]): r["f1"] for r in features.recording_folder_features(spark, str(tmp_path)).collect()}
+    assert sum(read) == 2
+    means = {
+        (state, i): rows[i * 300 : i * 300 + 300, 0].mean()
+        for state, rows in ((k, np.concatenate(v)) for k, v in series.items()) for i in range((len(rows) - 1) // 300)
+    }
+    values = np.array([*means.values()])
+    assert found == {k: pytest.approx((m - values.mean()) / (values.std() + 1e-6), abs=1e-9) for k, m in means.items()}

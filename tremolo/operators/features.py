recording_folder_features: count the lines of a folder once

Symptom: The job read every recording file four times: for line numbers, for headers, for positions in a series, and for the features.
Evidence: On 2.0 million lines it read 10,064,669 rows (2.0 million of them to lay out the input) at 656 task seconds and 454 JVM CPU seconds a GB.
Fix: One pass now counts lines by file, split and header; line numbers, columns and series positions all come from that small stored table.
Effect: at 1 GB of input CPU 718 -> 649 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 1.96 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 3302 -> 2663 s, shuffle 4.45 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 19.71 -> 11.73 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 1 GB of input CPU 849 -> 670 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 1.96 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -59,8 +59,24 @@ def accepted_recordings(rows: DataFrame, channels: Sequence[str] = ALL_CHANNELS)
     )
 
 
-def series_positions(recordings: DataFrame) -> DataFrame:
-    """Add ``pos`` (0-based position within the state/load series) and ``series_rows``."""
+def file_blocks(files: DataFrame) -> DataFrame:
+    """The row blocks of files whose rows are numbered from 0 without gaps, as ``sequence_positions`` counts them.
+
+    ``files`` has ``file_path, state, load``, ``n_rows`` and how many ``copies`` of each row there are.
+    """
+    first = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_rows") - 1, F.lit(BLOCK_ROWS).cast("long")))
+    size = F.least(F.lit(BLOCK_ROWS), F.col("n_rows") - F.col("row_in_file"))
+    return files.withColumn("row_in_file", first).select(
+        *SERIES, "file_path", "row_in_file", (size * F.col("copies")).alias("_n"),
+        F.col("row_in_file").alias("_lo"), (F.col("row_in_file") + size - 1).alias("_hi"),
+    )
+
+
+def series_positions(recordings: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Add ``pos`` (0-based position within the state/load series) and ``series_rows``.
+
+    With ``files`` (see ``file_blocks``) the recordings are not read to count their rows.
+    """
     return sequence_positions(
         recordings,
         group_cols=SERIES,
@@ -69,6 +85,7 @@ def series_positions(recordings: DataFrame) -> DataFrame:
         dense_col="row_in_file",
         pos_col="pos",
         total_col="series_rows",
+        counted=None if files is None else file_blocks(files),
     )
 
 
@@ -115,9 +132,13 @@ def encode_label(state: str = "state", positive: str = "b"):
     return (F.col(state) == positive).cast("int")
 
 
-def raw_window_features(recordings: DataFrame) -> DataFrame:
-    """Unscaled ``f0..f15`` and ``label`` per kept window of accepted recordings."""
-    positioned = count_windows(series_positions(recordings.select("file_path", "row_in_file", "state", "load", *FEATURE_CHANNELS)))
+def raw_window_features(recordings: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Unscaled ``f0..f15`` and ``label`` per kept window of accepted recordings.
+
+    ``files`` has the rows of each file, where they are known (see ``file_blocks``).
+    """
+    rows = recordings.select("file_path", "row_in_file", "state", "load", *FEATURE_CHANNELS)
+    positioned = count_windows(series_positions(rows, files))
     wide = window_stats(positioned, WINDOW_KEY)
     return wide.select(
         *WINDOW_KEY,

@@ -31,6 +31,7 @@ def sequence_positions(
     dense_col: str,
     pos_col: str = "pos",
     total_col: str = "group_rows",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``pos_col`` (0-based rank within ``group_cols`` by ``order_cols``) and ``total_col``.
 
@@ -38,6 +39,10 @@ def sequence_positions(
     ``order_cols``, must be the group's order. ``dense_col`` is the last (integer)
     order column; a block whose values of it have no gaps is positioned arithmetically.
     Rows must be unique by ``group_cols + order_cols``.
+
+    ``counted`` saves a pass over ``df`` where its rows are already counted: one row per block with
+    the columns that the groups and blocks are made of, and the block's number of rows (``_n``) and
+    lowest and highest ``dense_col`` (``_lo``, ``_hi``).
     """
     group_cols = list(group_cols)
     blocks = [c if isinstance(c, Column) else F.col(c) for c in block_cols]
@@ -45,11 +50,14 @@ def sequence_positions(
     keyed = df.select("*", *[b.alias(n) for b, n in zip(blocks, block_names)])
     keys = group_cols + block_names
 
-    stats = keyed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(dense_col).alias("_lo"),
-        F.max(dense_col).alias("_hi"),
-    )
+    if counted is None:
+        stats = keyed.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min(dense_col).alias("_lo"),
+            F.max(dense_col).alias("_hi"),
+        )
+    else:
+        stats = counted.select(*group_cols, *[b.alias(n) for b, n in zip(blocks, block_names)], "_n", "_lo", "_hi")
     by_group = Window.partitionBy(*group_cols)
     running = by_group.orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.select(

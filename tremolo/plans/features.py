@@ -10,7 +10,7 @@ from tremolo.schemas import FEATURE_COLS
 from tremolo.session import scratch_path
 from tremolo.plans.store import reuse_or_build, table_paths
 from tremolo.sources.features import write_features
-from tremolo.sources.recordings import scan_mixed_recordings
+from tremolo.sources.recordings import count_mixed_lines, mixed_file_rows, scan_mixed_recordings
 from tremolo.sources.tables import read_table
 
 
@@ -105,10 +105,12 @@ def recording_folder_features(spark: SparkSession, folder: str, path: str | None
     """The standardized, labelled feature table of a folder of recording CSVs.
 
     Files of three- and four-channel loggers may lie side by side. The table is written to ``path``,
-    replacing any earlier one, and read back.
+    replacing any earlier one, and read back. The files are read twice: to count their lines, and to
+    make the features.
     """
-    rows = scan_mixed_recordings(spark, folder).withColumnRenamed("sample_index", "row_in_file")
-    raw = materialize(feat.raw_window_features(rows))
+    counted = count_mixed_lines(spark, folder)
+    rows = scan_mixed_recordings(spark, folder, counted).withColumnRenamed("sample_index", "row_in_file")
+    raw = materialize(feat.raw_window_features(rows, mixed_file_rows(counted)))
     path = path or scratch_path(spark, "folder_features")
     write_features(feat.standardize(raw, feat.fit_scaler(raw)), path)
     return spark.read.parquet(path).select("state", "load", "window_id", *FEATURE_COLS, "label")
